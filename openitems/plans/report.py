@@ -102,7 +102,8 @@ def aging_report_reconciled(spark: SparkSession, location: str,
 
 
 _REPORT_SELECT = """
-SELECT r.customer_code AS CustomerCode, p.CustomerDescription, r.company_code AS CompanyCode,
+SELECT r.transaction_id, r.branch, r.owner_type_code, r.owner_id,
+       r.customer_code AS CustomerCode, p.CustomerDescription, r.company_code AS CompanyCode,
        r.office_code AS OfficeCode, r.transaction_date AS TransactionDate,
        r.reference_number AS ReferenceNumber, r.ref_number AS RefNumber,
        r.payment_due_date AS PaymentDueDate,
@@ -121,13 +122,11 @@ FROM report r
 JOIN profile p ON p.account_type_code = r.owner_type_code AND p.account_id = r.owner_id
 JOIN described ds ON ds.transaction_id = r.transaction_id"""
 
-AGING_REPORT_SQL = (with_ctes(CLEAN_TABLES_SQL, BALANCES_SQL, CONSOLIDATED_SQL, REPORT_ROWS_SQL,
-                              LOOKUPS_SQL)
-                    + _REPORT_SELECT.format(date=DEFAULT_REPORT_DATE.isoformat()))
+_REPORT_COLUMNS_SQL = ", ".join(REPORT_COLUMNS)
 
 # Reconciled: balance of the row's own customer code, type-1 links and documents only, positive
 # documents, and a unique order.
-_RECONCILED_ROWS_SQL = """
+RECONCILED_ROWS_SQL = """
 rcons0 AS (
   SELECT d.*, 'customer' AS branch, d.account_id AS customer_code, 3 AS owner_type_code,
          d.account_id AS owner_id
@@ -151,12 +150,25 @@ rranked AS (
               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2))
             AS running_balance
   FROM rcons WHERE total_balance > 0 AND current_balance > 0),
-report AS (
+rreport AS (
   SELECT *, CAST(CASE WHEN running_balance <= total_balance THEN current_balance
                       ELSE total_balance - (running_balance - current_balance) END
                  AS DECIMAL(38,2)) AS remaining_invoice_balance
   FROM rranked WHERE running_balance - current_balance < total_balance)"""
 
-AGING_REPORT_RECONCILED_SQL = (with_ctes(CLEAN_TABLES_SQL, BALANCES_SQL, _RECONCILED_ROWS_SQL,
-                                         LOOKUPS_SQL)
-                               + _REPORT_SELECT.format(date=DEFAULT_REPORT_DATE.isoformat()))
+
+def report_ctes(report_date=DEFAULT_REPORT_DATE, reconciled: bool = False) -> str:
+    """SQL defining ``rep``: the report rows with their document key, at one report date.
+    With ``reconciled`` it also defines ``rrep``, the reconciled report's rows."""
+    date = report_date.isoformat() if hasattr(report_date, "isoformat") else str(report_date)
+    parts = [CLEAN_TABLES_SQL, BALANCES_SQL, CONSOLIDATED_SQL, REPORT_ROWS_SQL, LOOKUPS_SQL,
+             "rep AS (" + _REPORT_SELECT.format(date=date) + ")"]
+    if reconciled:
+        parts += [RECONCILED_ROWS_SQL, "rrep AS (" + _REPORT_SELECT.format(date=date)
+                  .replace("FROM report r", "FROM rreport r") + ")"]
+    return with_ctes(*parts)
+
+
+AGING_REPORT_SQL = report_ctes() + f"SELECT {_REPORT_COLUMNS_SQL} FROM rep"
+
+AGING_REPORT_RECONCILED_SQL = report_ctes(reconciled=True) + f"SELECT {_REPORT_COLUMNS_SQL} FROM rrep"
