@@ -65,6 +65,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str],
         part = left[c].eqNullSafe(renamed[f"__r_{c}"])
         cond = part if cond is None else cond & part
     joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return joined
     return joined.drop(*[f"__r_{c}" for c in on])
 
 
