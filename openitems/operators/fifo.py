@@ -131,7 +131,8 @@ def report_order(reference: str = "reference_number", date: str = "transaction_d
     return levels
 
 
-def fifo_allocate(df: DataFrame, key: str = "customer_code", amount: str = "current_balance",
+def fifo_allocate(df: DataFrame, key: str | Sequence[str] = "customer_code",
+                  amount: str = "current_balance",
                   total: str = "total_balance", levels: Sequence[Level] | None = None,
                   keep_open: bool = True) -> DataFrame:
     """Settle ``total`` against the rows of each ``key`` newest first.
@@ -140,7 +141,7 @@ def fifo_allocate(df: DataFrame, key: str = "customer_code", amount: str = "curr
     newer documents have not used up the balance are kept (a null amount is never kept).
     """
     levels = list(levels) if levels is not None else report_order()
-    ran = running_sum(df, [key], levels, amount)
+    ran = running_sum(df, [key] if isinstance(key, str) else list(key), levels, amount)
     out = ran.withColumn("remaining_invoice_balance",
                          remaining_amount(amount, "running_balance", total))
     if keep_open:
