@@ -47,8 +47,10 @@ def net_amount(debit: str | Column, credit: str | Column) -> Column:
     return (F.coalesce(col(debit), F.lit(0)) - F.coalesce(col(credit), F.lit(0))).cast(TOTAL)
 
 
-def as_date(value: dt.date | str) -> Column:
-    """A date literal from a ``datetime.date`` or an ISO string."""
+def as_date(value: dt.date | str | Column) -> Column:
+    """A date literal from a ``datetime.date`` or an ISO string; columns pass through."""
+    if isinstance(value, Column):
+        return value
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: AQE re-plans joins at run time (broadcasting only sides whose measured
@@ -31,12 +33,24 @@ def build_session(master: str | None = None, app_name: str = "openitems",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``; jobs that cut lineage or keep streaming state
-    need it and refuse to run without one, rather than fall back to a machine-local folder.
+    It is the session's ``spark.checkpoint.dir``. Jobs that cut lineage or keep streaming state
+    need it; on a cluster they refuse to run without one rather than fall back to a folder that
+    only one machine can see. A local session without one gets a fresh folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a folder of its own is shared by every task.
+        path = tempfile.mkdtemp(prefix="openitems-work-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return path.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder when the context has no folder yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark) + "/checkpoints")
