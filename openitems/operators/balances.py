@@ -21,22 +21,29 @@ def vendor_links(relations: DataFrame, vendor_type: int | None = VENDOR) -> Data
     return links.distinct()
 
 
+def linked_customers(relations: DataFrame) -> DataFrame:
+    """Per vendor code, the array of customers it is linked to (type-1 links)."""
+    return (vendor_links(relations)
+            .groupBy(F.col("vendor_code").alias("__vendor"))
+            .agg(F.array_sort(F.collect_set("customer_code")).alias("__customers")))
+
+
 def ledger_rows(ledger: DataFrame, relations: DataFrame,
                 extra: Sequence[str] = ()) -> DataFrame:
     """Ledger rows keyed by the customer they count for.
 
     A customer's own rows count under its code; a vendor's rows count once for every customer the
     vendor is linked to, and never under the vendor's own code. Rows of other account types are
-    ignored.
+    ignored. One pass over the ledger: each row meets its vendor's customer list (a table with one
+    row per vendor) and is exploded to the customers it counts for.
     """
     cols = ["amount_debit", "amount_credit", *extra]
-    own = (ledger.where(F.col("account_type_code") == CUSTOMER)
-           .select(F.col("account_id").alias("customer_code"), *cols))
-    links = vendor_links(relations).select("vendor_code", "customer_code")
-    linked = (ledger.where(F.col("account_type_code") == VENDOR)
-              .join(links, F.col("account_id") == links["vendor_code"])
-              .select("customer_code", *cols))
-    return own.unionByName(linked)
+    vendor = F.col("account_type_code") == VENDOR
+    rows = (ledger.where(F.col("account_type_code").isin(CUSTOMER, VENDOR))
+            .join(linked_customers(relations),
+                  vendor & (F.col("account_id") == F.col("__vendor")), "left"))
+    targets = F.when(vendor, F.col("__customers")).otherwise(F.array(F.col("account_id")))
+    return rows.select(F.explode(targets).alias("customer_code"), *cols)
 
 
 def balance_totals(rows: DataFrame, key: Sequence[str] = ("customer_code",)) -> DataFrame:

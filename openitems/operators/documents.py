@@ -34,30 +34,37 @@ def consolidated_documents(docs: DataFrame, master: DataFrame, relations: DataFr
     Adds ``branch``, ``customer_code``, ``owner_type_code``, ``owner_id`` and ``total_balance`` to
     the document columns.
     """
-    customers = accounts_of_type(master, CUSTOMER)
-    vendors = accounts_of_type(master, VENDOR).withColumnRenamed("account_id", "__vendor")
-
-    own = (docs.where(F.col("account_type_code") == CUSTOMER)
-           .join(customers, "account_id", "left_semi")
-           .withColumns({"branch": F.lit("customer"), "customer_code": F.col("account_id"),
-                         "owner_type_code": F.lit(CUSTOMER), "owner_id": F.col("account_id")}))
-
+    # One pass over the documents: each document meets a flag for its own customer master row and
+    # the list of customers its account is linked to as a vendor, then is exploded to one row per
+    # target. Both lookups are tables of accounts, not of documents.
+    customers = accounts_of_type(master, CUSTOMER).select(
+        F.col("account_id").alias("__cust"), F.lit(True).alias("__is_customer"))
+    vendors = accounts_of_type(master, VENDOR).withColumnRenamed("account_id", "__vcode")
     links = relations.select(F.col("vendor_type_code").alias("__vtype"),
                              F.col("vendor_code").alias("__vcode"),
-                             F.col("account_id").alias("__customer")).distinct()
-    vendor_docs = docs
+                             F.col("account_id").alias("__customer"))
     if mode == RECONCILED:
         links = links.where(F.col("__vtype") == VENDOR)
-        vendor_docs = docs.where(F.col("account_type_code") == VENDOR)
-    linked = (vendor_docs
-              .join(links, (F.col("account_type_code") == F.col("__vtype"))
-                    & (F.col("account_id") == F.col("__vcode")))
-              .join(vendors, F.col("__vcode") == F.col("__vendor"), "left_semi")
-              .withColumns({"branch": F.lit("vendor"), "customer_code": F.col("__customer"),
-                            "owner_type_code": F.lit(VENDOR), "owner_id": F.col("__vcode")})
-              .drop("__vtype", "__vcode", "__customer"))
+    linked = (links.join(vendors, "__vcode", "left_semi").distinct()
+              .groupBy("__vtype", "__vcode")
+              .agg(F.array_sort(F.collect_list("__customer")).alias("__customers")))
 
-    rows = own.unionByName(linked).where(~is_blank("owner_id"))
+    own_ok = (F.col("account_type_code") == CUSTOMER) & F.col("__is_customer").isNotNull()
+    own = F.when(own_ok, F.array(F.struct(
+        F.lit("customer").alias("branch"), F.col("account_id").alias("customer_code"),
+        F.lit(CUSTOMER).alias("owner_type_code"), F.col("account_id").alias("owner_id"))))
+    as_vendor = F.transform(F.col("__customers"), lambda c: F.struct(
+        F.lit("vendor").alias("branch"), c.alias("customer_code"),
+        F.lit(VENDOR).alias("owner_type_code"), F.col("__vcode").alias("owner_id")))
+    empty = F.array().cast("array<struct<branch:string,customer_code:string,"
+                           "owner_type_code:int,owner_id:string>>")
+    targets = F.concat(F.coalesce(own, empty), F.coalesce(as_vendor, empty))
+    joined = (docs.join(customers, F.col("account_id") == F.col("__cust"), "left")
+              .join(linked, (F.col("account_type_code") == F.col("__vtype"))
+                    & (F.col("account_id") == F.col("__vcode")), "left"))
+    rows = (joined.select(*docs.columns, F.explode(targets).alias("__t"))
+            .select(*docs.columns, "__t.*")
+            .where(~is_blank("owner_id")))
     lookup = "customer_code" if mode == RECONCILED else "owner_id"
     bal = balances.select(F.col("customer_code").alias("__bcode"),
                           F.col("total_balance").alias("__total"))

@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,7 +80,10 @@ def running_sum(df: DataFrame, partition: Sequence[str], levels: Sequence[Level]
     window sum is. Make the last level unique (e.g. an ID) to get one sum per row.
     """
     part = list(partition)
-    keyed = df.select("*", *[lv.column().alias(f"__k{i}") for i, lv in enumerate(levels)])
+    # The input is read three times (two level aggregations and the final join); keep one copy
+    # instead of recomputing its lineage. Lost blocks are recomputed from lineage.
+    keyed = (df.select("*", *[lv.column().alias(f"__k{i}") for i, lv in enumerate(levels)])
+             .persist(StorageLevel.MEMORY_AND_DISK))
     keys = [f"__k{i}" for i in range(len(levels))]
     ordered = [Level(k, descending=lv.descending) for k, lv in zip(keys, levels)]
 
@@ -88,30 +92,31 @@ def running_sum(df: DataFrame, partition: Sequence[str], levels: Sequence[Level]
         F.sum(value).cast(TOTAL).alias("__s"), F.count(value).alias("__n"))
 
     # Exclusive prefix of each level within its parent, accumulated from the coarsest level down.
+    # The finest level is the groups table itself, so it needs no aggregation of its own.
     before = None
     for depth in range(1, len(keys) + 1):
         parent = part + keys[:depth - 1]
-        level = groups.groupBy(*parent, keys[depth - 1]).agg(
-            F.sum("__s").alias("__ls"), F.sum("__n").alias("__ln"))
+        last = depth == len(keys)
+        level = groups if last else groups.groupBy(*parent, keys[depth - 1]).agg(
+            F.sum("__s").alias("__s"), F.sum("__n").alias("__n"))
         w = (Window.partitionBy(*parent).orderBy(ordered[depth - 1].order())
              .rowsBetween(Window.unboundedPreceding, -1))
         level = level.select(
-            *parent, keys[depth - 1],
-            F.coalesce(F.sum("__ls").over(w), F.lit(0)).cast(TOTAL).alias("__bs"),
-            F.coalesce(F.sum("__ln").over(w), F.lit(0)).alias("__bn"))
+            *parent, keys[depth - 1], *(["__s", "__n"] if last else []),
+            F.coalesce(F.sum("__s").over(w), F.lit(0)).cast(TOTAL).alias("__bs"),
+            F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__bn"))
         if before is not None:
             level = (null_safe_join(level, before.withColumnsRenamed(
                         {"__bs": "__ps", "__bn": "__pn"}), parent)
-                     .select(*parent, keys[depth - 1],
+                     .select(*parent, keys[depth - 1], *(["__s", "__n"] if last else []),
                              (F.col("__bs") + F.col("__ps")).cast(TOTAL).alias("__bs"),
                              (F.col("__bn") + F.col("__pn")).alias("__bn")))
         before = level
 
-    sums = (null_safe_join(groups, before, part + keys)
-            .select(*part, *keys,
-                    F.when(F.col("__n") + F.col("__bn") > 0,
-                           (F.col("__bs") + F.coalesce(F.col("__s"), F.lit(0))).cast(TOTAL))
-                    .alias(out)))
+    sums = before.select(*part, *keys,
+                         F.when(F.col("__n") + F.col("__bn") > 0,
+                                (F.col("__bs") + F.coalesce(F.col("__s"), F.lit(0))).cast(TOTAL))
+                         .alias(out))
     return null_safe_join(keyed, sums, part + keys).select(*df.columns, out)
 
 

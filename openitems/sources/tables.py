@@ -7,9 +7,10 @@
   groupings compare codes the way the ERP does (trailing spaces ignored, case kept);
 * ``clean(name)`` — conformed rows with exact repeats dropped.
 
-The two big fact tables promise that rows sharing an ID are copies, so they are de-duplicated on the
-ID alone. That keeps the de-duplication prunable: a query that needs three columns of the documents
-reads three columns, instead of hashing every column of every row.
+Exact repeats are dropped with a hash aggregation over whole rows (``distinct``), which is exactly
+"distinct rows" whatever the data promises, and keeps every aggregation hash-based: de-duplicating
+on an ID alone would carry the other columns as ``first()`` values, which Spark can only aggregate
+by sorting.
 """
 
 from __future__ import annotations
@@ -21,10 +22,6 @@ from pyspark.sql import functions as F
 
 from .schema import CODE_COLUMNS, SCHEMAS
 
-# Fact tables whose rows sharing this ID are exact copies of each other.
-_COPY_KEYS = {"account_transactions": "transaction_id", "general_ledger": "ledger_id"}
-
-
 def table_path(location: str, name: str) -> str:
     """Path of one extract under a data location."""
     return f"{location.rstrip('/')}/{name}.parquet"
@@ -43,8 +40,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def drop_repeats(df: DataFrame, name: str) -> DataFrame:
     """Drop exactly repeated rows of a table."""
-    key = _COPY_KEYS.get(name)
-    return df.dropDuplicates([key]) if key else df.distinct()
+    return df.distinct()
 
 
 class ErpTables:
