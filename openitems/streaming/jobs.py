@@ -116,7 +116,7 @@ def customer_balances_stream(spark: SparkSession, ledger: DataFrame, relations:
             .withColumn("__event", F.col("entered_at").cast("timestamp"))
             .withWatermark("__event", "1 hour")
             .dropDuplicates(["ledger_id", "__event"])
-            .join(F.broadcast(links), (F.col("account_type_code") == VENDOR)
+            .join(links, (F.col("account_type_code") == VENDOR)
                   & (F.col("account_id") == F.col("__vendor")), "left"))
     targets = (F.when(F.col("account_type_code") == CUSTOMER, F.array(F.col("account_id")))
                .when(F.col("account_type_code") == VENDOR,
