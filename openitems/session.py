@@ -30,6 +30,19 @@ def build_session(master: str | None = None, app_name: str = "openitems",
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
+                           minimum: int = 8) -> int:
+    """Initial shuffle partition count for jobs reading ``input_bytes`` of Parquet.
+
+    Adaptive execution only merges small shuffle partitions, it never splits large ones (apart from
+    skewed join sides), so the initial count has to be sized for the largest shuffle: about one
+    partition per ``target_bytes`` of input. Pass the result as
+    ``spark.sql.adaptive.coalescePartitions.initialPartitionNum`` (or
+    ``spark.sql.shuffle.partitions``); small stages are then coalesced at run time.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
