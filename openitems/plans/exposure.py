@@ -158,6 +158,18 @@ def open_amount_by_source(spark: SparkSession, location: str,
         F.count(F.lit(1)).alias("open_documents"))
 
 
+def open_items_by_owner(spark: SparkSession, location: str,
+                        report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Open receivables per customer split by the account that owns the documents: the
+    customer's own account and each linked vendor account aged under it."""
+    rows = _rows(spark, location, report_date)
+    rem = F.col("RemainingInvoiceBalance")
+    return rows.groupBy("CustomerCode", "owner_type_code", "owner_id").agg(
+        sum_money(rem).alias("open_amount"),
+        sum_money(F.when(F.col("DaysOverdue") < 0, rem)).alias("overdue_amount"),
+        F.count(F.lit(1)).alias("open_documents"))
+
+
 def collection_forecast(spark: SparkSession, location: str,
                         report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Expected cash inflow per week; overdue items are expected in the report week."""
@@ -336,6 +348,14 @@ SELECT ApplicationDescription,
        count(*) AS open_documents
 FROM rep GROUP BY 1"""
 
+OPEN_ITEMS_BY_OWNER_SQL = report_ctes() + """
+SELECT CustomerCode, owner_type_code, owner_id,
+       CAST(coalesce(sum(RemainingInvoiceBalance), 0) AS DECIMAL(38,2)) AS open_amount,
+       CAST(coalesce(sum(CASE WHEN DaysOverdue < 0 THEN RemainingInvoiceBalance END), 0)
+            AS DECIMAL(38,2)) AS overdue_amount,
+       count(*) AS open_documents
+FROM rep GROUP BY 1, 2, 3"""
+
 COLLECTION_FORECAST_SQL = report_ctes() + f"""
 SELECT CAST(date_trunc('week', greatest(PaymentDueDate, {_D})) AS DATE) AS week_start,
        CAST(coalesce(sum(RemainingInvoiceBalance), 0) AS DECIMAL(38,2)) AS expected_amount,

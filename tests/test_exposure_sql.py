@@ -19,6 +19,7 @@ CASES = [
     (ex.overdue_by_customer_type, ex.OVERDUE_BY_CUSTOMER_TYPE_SQL),
     (ex.open_amount_by_company_office, ex.OPEN_AMOUNT_BY_COMPANY_OFFICE_SQL),
     (ex.open_amount_by_source, ex.OPEN_AMOUNT_BY_SOURCE_SQL),
+    (ex.open_items_by_owner, ex.OPEN_ITEMS_BY_OWNER_SQL),
     (ex.collection_forecast, ex.COLLECTION_FORECAST_SQL),
     (ex.approx_distinct_debtors, ex.APPROX_DISTINCT_DEBTORS_SQL),
     (ex.ledger_reconciliation, ex.LEDGER_RECONCILIATION_SQL),
