@@ -91,6 +91,14 @@ def aging_report(spark: SparkSession, location: str,
     return report_rows(load_tables(spark, location), report_date).select(*REPORT_COLUMNS)
 
 
+def aging_report_detail(spark: SparkSession, location: str,
+                        report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The literal report with each row's document key (``transaction_id`` and ``branch``, the
+    customer or linked-vendor side it came from) and the account that owns the document, so rows
+    can be traced back to their source and joined to other document-level results."""
+    return report_rows(load_tables(spark, location), report_date)
+
+
 def aging_report_reconciled(spark: SparkSession, location: str,
                             report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """The report corrected to agree with the ledger: vendor rows take the balance of the customer
@@ -171,4 +179,6 @@ def report_ctes(report_date=DEFAULT_REPORT_DATE, reconciled: bool = False) -> st
 
 AGING_REPORT_SQL = report_ctes() + f"SELECT {_REPORT_COLUMNS_SQL} FROM rep"
 
+AGING_REPORT_DETAIL_SQL = report_ctes() + f"SELECT transaction_id, branch, owner_type_code, owner_id, {_REPORT_COLUMNS_SQL} FROM rep"
+
 AGING_REPORT_RECONCILED_SQL = report_ctes(reconciled=True) + f"SELECT {_REPORT_COLUMNS_SQL} FROM rrep"

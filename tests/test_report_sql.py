@@ -12,6 +12,7 @@ CASES = [
     (profiles.account_profile, profiles.ACCOUNT_PROFILE_SQL),
     (profiles.document_descriptions, profiles.DOCUMENT_DESCRIPTIONS_SQL),
     (report.aging_report, report.AGING_REPORT_SQL),
+    (report.aging_report_detail, report.AGING_REPORT_DETAIL_SQL),
     (report.aging_report_reconciled, report.AGING_REPORT_RECONCILED_SQL),
 ]
 
