@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,10 +79,10 @@ def running_sum(df: DataFrame, partition: Sequence[str], levels: Sequence[Level]
     window sum is. Make the last level unique (e.g. an ID) to get one sum per row.
     """
     part = list(partition)
-    # The input is read three times (two level aggregations and the final join); keep one copy
-    # instead of recomputing its lineage. Lost blocks are recomputed from lineage.
-    keyed = (df.select("*", *[lv.column().alias(f"__k{i}") for i, lv in enumerate(levels)])
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    # The input is read twice (the group aggregation and the final join) with different columns.
+    # It is recomputed rather than persisted: a persisted copy would outlive the job (and pile up
+    # in streams, one per micro-batch), and measured, recomputing is cheaper than materialising.
+    keyed = df.select("*", *[lv.column().alias(f"__k{i}") for i, lv in enumerate(levels)])
     keys = [f"__k{i}" for i in range(len(levels))]
     ordered = [Level(k, descending=lv.descending) for k, lv in zip(keys, levels)]
 
