@@ -10,6 +10,8 @@ with tens of thousands of pieces each, the groups cost next to nothing against p
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +27,7 @@ from openitems.llm import tables
 #: Pieces that one task packs together.
 GROUP_PIECES = 30_000
 #: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,31 +91,66 @@ def _closest_pair(counts: np.ndarray, gap: int, room: int) -> list[int] | None:
     return [int(at_hand[best]), int(at_hand[partner[best]])] if sums[best] else None
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
+class _Words:
+    """Ids of words, as little-endian 32-bit numbers, each tokenised once while it is remembered.
 
-    return Tokenizer.from_file(path), {}
+    The tokenizer drops white space and never looks across it, so the ids of a text are those of its
+    words. It also parts letters from the punctuation after them, so most new words are known ones
+    with another ending.
+    """
 
+    _ENDING = re.compile(rb"(.*[0-9A-Za-z])([.,;:!?#$%&*]+)", re.DOTALL)
 
-def _token_bytes(texts: list[bytes], path: str) -> Iterator[bytes]:
-    """Ids of each text as little-endian 32-bit numbers.
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
 
-    The tokenizer drops white space and never looks across it, so the ids of a text are those of its
-    words, and a word that occurs again need not be tokenised again.
-    """
-    tokenizer, known = _tokenizer(path)
-    for text in texts:
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
+
+    def ids(self, text: bytes) -> bytes:
         words = text.split()
-        new = list({w for w in words if w not in known})
+        new = {w for w in words if w not in self.words}
         if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, tokenizer.encode_batch([w.decode() for w in new],
-                                                               add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        yield b"".join(map(known.__getitem__, words))
+            if len(self.words) > REMEMBERED_WORDS:
+                self.words.clear()
+                new = set(words)
+            split = {w: m.groups() if (m := self._ENDING.fullmatch(w)) else (w,) for w in new}
+            wanted = {part for parts in split.values() for part in parts}
+            if len(self.parts) > 2 * REMEMBERED_WORDS:
+                self.parts.clear()
+            self._tokenise([p for p in wanted if p not in self.parts])
+            for word, parts in split.items():
+                self.words[word] = b"".join(map(self.parts.__getitem__, parts))
+        return b"".join(map(self.words.__getitem__, words))
+
+    def _tokenise(self, parts: list[bytes]) -> None:
+        """Words of letters alone go in as one text, and are told apart by the tokens that end words."""
+        texts = [p.decode() for p in parts]
+        plain = [unicodedata.normalize("NFC", t).lower().isalpha() for t in texts]
+        letters = [i for i, p in enumerate(plain) if p]
+        ids = np.array(self.tokenizer.encode(" ".join(texts[i] for i in letters),
+                                             add_special_tokens=False).ids, "<u4")
+        cuts = np.flatnonzero(self.ends[ids]) + 1
+        if len(cuts) == len(letters):
+            raw, at = ids.tobytes(), [0, *(4 * cuts).tolist()]
+            self.parts.update(zip([parts[i] for i in letters],
+                                  [raw[a:b] for a, b in zip(at, at[1:])]))
+            rest = [i for i, p in enumerate(plain) if not p]
+        else:  # a tokenizer that does not mark ends of words
+            rest = range(len(parts))
+        for i, found in zip(rest, self.tokenizer.encode_batch([texts[i] for i in rest],
+                                                              add_special_tokens=False)):
+            self.parts[parts[i]] = np.array(found.ids, "<u4").tobytes()
+
+
+@lru_cache(maxsize=1)
+def _remembered(path: str) -> _Words:
+    """One memory for all tasks that a Python process runs."""
+    return _Words(path)
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
@@ -132,14 +169,14 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         dealt = TaskContext.get().partitionId() * 7919
+        words = _remembered(tokenizer)
         for batch in batches:
             for rows in tables.slices(batch, "text"):
                 data, offsets = tables.text_buffer(rows.column(1))
                 raw, at = data.tobytes(), offsets.tolist()
-                texts = [raw[a:b] for a, b in zip(at, at[1:])]
                 out = []
-                for i, ids in enumerate(_token_bytes(texts, tokenizer)):
-                    ids += end
+                for i, (first, last) in enumerate(zip(at, at[1:])):
+                    ids = words.ids(raw[first:last]) + end
                     for k in range(0, len(ids), width):
                         part = ids[k:k + width]
                         out.append((i, k // width, k // 4, len(part) // 4, zlib.crc32(part),
