@@ -12,6 +12,8 @@ either spreads over tasks of the same size. Only each block's best few go on to
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,11 @@ from openitems.llm import tables
 
 #: Vectors that share one index, and queries that search it in one task.
 INDEX_ROWS, QUERY_ROWS = 16_384, 2_048
-FUNCTIONS = 48
+FUNCTIONS = 64
 #: Of the functions, how many must agree; and the share of an index to verify for each query.
-THRESHOLD, CANDIDATES = 0.6, 0.03
+THRESHOLD, CANDIDATES = 0.65, 0.04
+#: Half the width of the windows, step by step, for unit vectors.
+WIDTHS = (0.3, 0.45, 0.6, 0.8, 1.1, 1.5)
 _SEED = 7
 
 
@@ -32,35 +36,32 @@ class CollisionIndex:
     """Sorted projections of one block of unit vectors."""
 
     def __init__(self, unit: np.ndarray, functions: int = FUNCTIONS) -> None:
-        self.unit = unit
         self.directions = np.random.default_rng(_SEED).normal(size=(unit.shape[1], functions))
-        projected = unit @ self.directions
-        self.order = np.argsort(projected, axis=0, kind="stable")
-        self.values = np.take_along_axis(projected, self.order, axis=0)
-
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Positions of vectors that collide with the query often enough, at least ``wanted`` of them."""
-        n, functions = self.values.shape
-        centre = query @ self.directions
-        need = int(np.ceil(THRESHOLD * functions))
-        wanted = min(wanted, n)
-        counts = np.zeros(n, np.int64)
-        at = np.array([np.searchsorted(self.values[:, k], centre[k]) for k in range(functions)])
-        low, high = at.copy(), at.copy()
-        width = 0.05
-        while True:
-            for k in range(functions):
-                values = self.values[:, k]
-                a = np.searchsorted(values, centre[k] - width)
-                b = np.searchsorted(values, centre[k] + width, "right")
-                # Only what the wider window adds is counted.
-                counts[self.order[a:low[k], k]] += 1
-                counts[self.order[high[k]:b, k]] += 1
-                low[k], high[k] = min(a, low[k]), max(b, high[k])
-            found = np.flatnonzero(counts >= need)
-            if len(found) >= wanted or (low == 0).all() and (high == n).all():
-                return found
-            width *= 1.25
+        projected = (unit @ self.directions).T
+        self.order = np.argsort(projected, axis=1, kind="stable")
+        self.values = np.take_along_axis(projected, self.order, axis=1)
+
+    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
+        """For each query the vectors that collide with it often enough, at least ``wanted`` of them."""
+        functions, n = self.values.shape
+        need, wanted = int(np.ceil(THRESHOLD * functions)), min(wanted, n)
+        centre = (queries @ self.directions).T
+        # Ends of each query's window in each function, for ever wider windows; the last hold everything.
+        ends = np.stack([[[np.searchsorted(v, c - w), np.searchsorted(v, c + w, "right")]
+                          for v, c in zip(self.values, centre)] for w in (*WIDTHS, np.inf)])
+        for query in range(len(queries)):
+            counts = np.zeros(n, np.int64)
+            low = high = ends[0, :, 0, query]
+            for a, b in zip(ends[:, :, 0, query], ends[:, :, 1, query]):
+                # Only what a wider window adds is counted.
+                new = [o[i:j] for o, *cuts in zip(self.order, a, low, high, b)
+                       for i, j in (cuts[:2], cuts[2:])]
+                counts += np.bincount(np.concatenate(new), minlength=n)
+                low, high = a, b
+                found = np.flatnonzero(counts >= need)
+                if len(found) >= wanted:
+                    break
+            yield found
 
 
 def _usable(column: str):
@@ -104,9 +105,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_i
             norms = np.linalg.norm(x, axis=1)
             index = CollisionIndex(x / norms[:, None])
             enough = max(20 * k, int(CANDIDATES * len(ids)))
-            for query, q in zip(*_matrix(wanted)):
-                norm = np.linalg.norm(q)
-                found = index.candidates(q / norm, enough)
+            queries, asked_for = _matrix(wanted)
+            lengths = np.linalg.norm(asked_for, axis=1)
+            for query, q, norm, found in zip(queries, asked_for, lengths, index.candidates(
+                    asked_for / lengths[:, None], enough)):
                 found = found[ids[found] != query]
                 score = np.einsum("ij,j->i", x[found], q) / (norms[found] * norm)
                 best = np.lexsort((ids[found], -score))[:k]
