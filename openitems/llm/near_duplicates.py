@@ -30,8 +30,8 @@ from openitems.operators.graph import connected_components
 #: Words are separated by white space.
 WORD_BYTES = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
 SHINGLE = 5
-#: At a similarity of 0.8, all bands differ in 2 of 10,000 pairs.
-BANDS, ROWS = 16, 4
+#: At a similarity of 0.8, all bands differ in 9 of 10,000 pairs; at 0.3, one agrees in 66.
+BANDS, ROWS = 30, 7
 _GOLDEN = np.uint64(0x9E37_79B9_7F4A_7C15)
 
 
