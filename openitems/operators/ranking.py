@@ -45,7 +45,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank",
            F.sum("__gr_sum").over(Window.partitionBy(F.lit(0))).alias("__gr_stot")]
           if value is not None else []))
     out = local.join(F.broadcast(offsets), "__gr_range").withColumn(
-        rank, (F.col("__gr_off") + F.col("__gr_pos")).cast("int"))
+        rank, (F.col("__gr_off") + F.col("__gr_pos")).cast("long"))
     if value is not None:
         out = out.withColumn(cumulative, (F.col("__gr_soff") + F.col("__gr_run")).cast(TOTAL))
         if total is not None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,9 +75,14 @@ def read_report_by_dates(spark: SparkSession, target: str,
 
 
 def aging_report_by_dates(spark: SparkSession, location: str,
-                          dates: Sequence[dt.date] = DEFAULT_DATES) -> DataFrame:
-    """The report for each date, one partition per date in the shared work area."""
-    target = run_folder(spark, "aging_report_by_dates", location)
+                          dates: Sequence[dt.date] = DEFAULT_DATES,
+                          run_id: str | None = None) -> DataFrame:
+    """The report for each date, one partition per date in the shared work area.
+
+    Every call computes the report anew, from the tables as they are. To resume a run that was
+    stopped, pass the same ``run_id`` again: dates it has finished are then kept.
+    """
+    target = run_folder(spark, f"aging_report_by_dates/{run_id or uuid.uuid4().hex}", location)
     write_report_by_dates(load_tables(spark, location), target, dates)
     return read_report_by_dates(spark, target, dates)
 

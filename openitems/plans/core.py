@@ -16,8 +16,19 @@ CONSOLIDATED_COLUMNS = ["transaction_id", "branch", "customer_code", "owner_type
                         "total_balance"]
 
 
+# What the balance-only jobs read of each document besides its ID.
+DOCUMENT_COLUMNS = ["account_type_code", "account_id", "transaction_date", "reference_number",
+                    "current_balance"]
+
+
 def balances_of(t: ErpTables) -> DataFrame:
-    return _balances(t.ledger, t.relations)
+    return _balances(t.narrow("general_ledger", "account_type_code", "account_id", "amount_debit",
+                              "amount_credit"), t.relations)
+
+
+def _consolidated_narrow(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return consolidated_of(t, docs=t.narrow("account_transactions", *DOCUMENT_COLUMNS))
 
 
 def consolidated_of(t: ErpTables, mode: str = LITERAL, docs: DataFrame | None = None) -> DataFrame:
@@ -33,12 +44,12 @@ def customer_balances(spark: SparkSession, location: str) -> DataFrame:
 
 def consolidated_documents(spark: SparkSession, location: str) -> DataFrame:
     """Customer and linked-vendor document rows with owner and ledger balance, unfiltered."""
-    return consolidated_of(load_tables(spark, location)).select(*CONSOLIDATED_COLUMNS)
+    return _consolidated_narrow(spark, location).select(*CONSOLIDATED_COLUMNS)
 
 
 def open_invoices(spark: SparkSession, location: str) -> DataFrame:
     """Open customer invoices and their open amounts, settling each balance newest first."""
-    rows = (consolidated_of(load_tables(spark, location))
+    rows = (_consolidated_narrow(spark, location)
             .where((F.col("branch") == "customer") & (F.col("total_balance") > 0))
             .select("transaction_id", "customer_code", "transaction_date", "reference_number",
                     "current_balance", "total_balance"))
@@ -54,7 +65,7 @@ def closure_status(spark: SparkSession, location: str) -> DataFrame:
     comes before the running sum), so the open and partial rows are the report's rows. Rows whose
     balance is not positive are always closed; their running sum is taken among themselves.
     """
-    rows = (consolidated_of(load_tables(spark, location))
+    rows = (_consolidated_narrow(spark, location)
             .select("transaction_id", "branch", "customer_code", "transaction_date",
                     "reference_number", "current_balance", "total_balance")
             .withColumn("__positive", F.coalesce(F.col("total_balance") > 0, F.lit(False))))

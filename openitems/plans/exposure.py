@@ -99,7 +99,7 @@ def concentration_risk(spark: SparkSession, location: str,
            .where(F.col("open_amount") > 0).select("CustomerCode", "open_amount"))
     ranked = global_rank(per, [F.col("open_amount").desc(), F.col("CustomerCode").asc()],
                          value="open_amount", cumulative="__cum", total="__all")
-    return ranked.select("rank", "CustomerCode", "open_amount",
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "CustomerCode", "open_amount",
                          (F.col("__cum").cast("double") / F.col("__all").cast("double"))
                          .alias("cumulative_share"))
 

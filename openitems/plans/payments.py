@@ -30,7 +30,10 @@ def match_payments(spark: SparkSession, location: str) -> DataFrame:
 
 def _round_days(num: F.Column, den: F.Column) -> F.Column:
     """Weighted mean of whole days, rounded half away from zero; null when the weight is 0."""
-    return F.when(den != 0, F.round(num / den, 0)).cast("int")
+    # The quotient of decimals is itself rounded, so whole days and remainder are taken apart first.
+    left = num % den
+    up = F.when(F.abs(left) * 2 >= F.abs(den), F.signum(num)).otherwise(F.lit(0.0))
+    return F.when(den != 0, ((num - left) / den).cast("double") + up).cast("int")
 
 
 def average_payment_days(spark: SparkSession, location: str) -> DataFrame:
@@ -96,8 +99,8 @@ def cohort_collection_curves(spark: SparkSession, location: str,
                 .select(month_start("transaction_date").alias("cohort"), "current_balance"))
     invoiced = invoices.groupBy("cohort").agg(sum_money("current_balance").alias("invoiced"))
     end = as_date(end_month)
-    grid = invoiced.withColumn("months_after", F.explode(F.sequence(
-        F.lit(0), F.greatest(F.lit(0), F.months_between(end, F.col("cohort")).cast("int")))))
+    grid = invoiced.where(F.col("cohort") <= end).withColumn("months_after", F.explode(F.sequence(
+        F.lit(0), F.months_between(end, F.col("cohort")).cast("int"))))
     paid = (pairs_of(t).where(F.col("transaction_date").isNotNull()
                               & F.col("payment_date").isNotNull())
             .select(month_start("transaction_date").alias("cohort"),
@@ -242,7 +245,7 @@ coh AS (
 grid AS (
   SELECT cohort, invoiced, m AS months_after
   FROM coh, range(0, 1000) r(m)
-  WHERE m <= greatest(0, datediff('month', cohort, DATE '{CURVE_END.isoformat()}')))
+  WHERE m <= datediff('month', cohort, DATE '{CURVE_END.isoformat()}'))
 SELECT CAST(g.cohort AS DATE) AS cohort, CAST(g.months_after AS INTEGER) AS months_after,
        g.invoiced,
        CAST(coalesce((SELECT sum(p.applied_amount) FROM pairs p

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 
 from .schema import CODE_COLUMNS, SCHEMAS
 
+# Tables in which rows with the same ID are copies of one row.
+ROW_IDS = {"account_transactions": "transaction_id", "general_ledger": "ledger_id"}
+
+
 def table_path(location: str, name: str) -> str:
     """Path of one extract under a data location."""
     return f"{location.rstrip('/')}/{name}.parquet"
@@ -69,6 +73,13 @@ class ErpTables:
             self._cache[key] = drop_repeats(self.conformed(name), name)
         return self._cache[key]
 
+    def narrow(self, name: str, *columns: str) -> DataFrame:
+        """Clean rows with the table's ID and the given columns only, so no other is ever read.
+
+        Rows that share the ID are copies, hence the narrow rows repeat exactly where whole rows do.
+        """
+        return drop_repeats(conform(self.raw(name).select(ROW_IDS[name], *columns), name), name)
+
     # Short names for the tables most queries read.
     @cached_property
     def documents(self) -> DataFrame:

@@ -105,17 +105,15 @@ def customer_balances_stream(spark: SparkSession, ledger: DataFrame, relations:
                              root: str, trigger_once: bool = True) -> StreamingQuery:
     """Maintain customer balances with Spark's own streaming state.
 
-    Copies of a ledger row share their entry time, so de-duplication only has to remember IDs
-    within the watermark delay; each row is then re-keyed to the customers it counts for (its own
-    code, or every customer a vendor is linked to) through one stream–static join, and summed in
-    the streaming aggregation's state store. Every batch writes the full, updated balance table.
+    A ledger row counts once, however late it or a copy of it arrives, so the state remembers every
+    ledger ID. Each row is then re-keyed to the customers it counts for (its own code, or every
+    customer a vendor is linked to) through one stream–static join, and summed in the streaming
+    aggregation's state store. Every batch writes a new version of the full balance table beside the
+    one before, so readers always find a complete one.
     """
     links = (vendor_links(relations).groupBy(F.col("vendor_code").alias("__vendor"))
              .agg(F.collect_set("customer_code").alias("__customers")))
-    rows = (conform(ledger, "general_ledger")
-            .withColumn("__event", F.col("entered_at").cast("timestamp"))
-            .withWatermark("__event", "1 hour")
-            .dropDuplicates(["ledger_id", "__event"])
+    rows = (conform(ledger, "general_ledger").dropDuplicates(["ledger_id"])
             .join(links, (F.col("account_type_code") == VENDOR)
                   & (F.col("account_id") == F.col("__vendor")), "left"))
     targets = (F.when(F.col("account_type_code") == CUSTOMER, F.array(F.col("account_id")))
@@ -132,7 +130,7 @@ def customer_balances_stream(spark: SparkSession, ledger: DataFrame, relations:
         c = F.coalesce(F.col("__c"), F.lit(0)).cast(TOTAL)
         (batch.select("customer_code", d.alias("amount_debit"), c.alias("amount_credit"),
                       (d - c).cast(TOTAL).alias("total_balance"))
-         .write.mode("overwrite").parquet(out))
+         .write.mode("overwrite").parquet(f"{out}/version={batch_id}"))
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(handle)
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -141,4 +139,11 @@ def customer_balances_stream(spark: SparkSession, ledger: DataFrame, relations:
 
 
 def read_balances(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/balances").select(*BALANCE_COLUMNS)
+    """The newest complete version of the balance table."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{root}/balances")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [int(status.getPath().getName().removeprefix("version="))
+                for status in files.listStatus(folder)
+                if files.exists(hadoop.Path(status.getPath(), "_SUCCESS"))]
+    return spark.read.parquet(f"{root}/balances/version={max(versions)}").select(*BALANCE_COLUMNS)

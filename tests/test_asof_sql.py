@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from openitems.plans import asof
-from conftest import assert_same_rows, duck_rows
+from comparison import assert_same_rows, duck_rows
 
 CASES = [
     (asof.aging_as_of, asof.AGING_AS_OF_SQL),

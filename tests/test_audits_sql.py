@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from openitems.plans import audits as au
-from conftest import assert_same_rows, duck_rows
+from comparison import assert_same_rows, duck_rows
 
 CASES = [
     (au.primary_key_violations, au.PRIMARY_KEY_VIOLATIONS_SQL),

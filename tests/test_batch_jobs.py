@@ -9,7 +9,7 @@ import tempfile
 from openitems.plans import batch
 from openitems.sources import curated
 from openitems.sources.tables import load_tables
-from conftest import assert_same_rows, duck_rows
+from comparison import assert_same_rows, duck_rows
 
 
 def test_load_erp_tables_matches_sql(spark, odd):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from openitems.plans import core
-from conftest import assert_same_rows, duck_rows
+from comparison import assert_same_rows, duck_rows
 
 CASES = [
     (core.customer_balances, core.CUSTOMER_BALANCES_SQL),

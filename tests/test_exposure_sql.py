@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from openitems.plans import exposure as ex
-from conftest import assert_same_rows, duck_rows
+from comparison import assert_same_rows, duck_rows
 
 CASES = [
     (ex.aging_buckets, ex.AGING_BUCKETS_SQL),

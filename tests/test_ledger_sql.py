@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from openitems.plans import ledger as lg
-from conftest import assert_same_rows, duck_rows
+from comparison import assert_same_rows, duck_rows
 
 CASES = [
     (lg.subledger_reconciliation, lg.SUBLEDGER_RECONCILIATION_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from openitems.plans import payments as pm
-from conftest import assert_same_rows, duck_rows
+from comparison import assert_same_rows, duck_rows
 
 CASES = [
     (pm.match_payments, pm.MATCH_PAYMENTS_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from openitems.plans import profiles, report
-from conftest import assert_same_rows, duck_rows
+from comparison import assert_same_rows, duck_rows
 
 CASES = [
     (profiles.latest_salesperson, profiles.LATEST_SALESPERSON_SQL),
