@@ -197,8 +197,9 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
         pairs = pairs.select(F.least("node", "leader").alias("src"),
                              F.greatest("node", "leader").alias("dst")).distinct()
         found = _links(pairs, shingles, least)
-        links = found if links is None else links.unionByName(found)
-        classes = tables.stored(connected_components(links))
+        if links is None or found.limit(1).count():
+            links = found if links is None else links.unionByName(found)
+            classes = tables.stored(connected_components(links))
         spent = leaders.select("band", F.col("leader").alias("node"), F.lit(True).alias("now"))
         rest = (open_.select("band", "node", "meets", "led").join(spent, ["band", "node"], "left")
                 .withColumn("led", F.col("led") | F.coalesce("now", F.lit(False))).drop("now")
@@ -208,7 +209,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
             F.min("class").alias("low"), F.max("class").alias("high"),
             F.count_if(~F.col("led")).alias("unled")).filter("low < high and unled > 0").select("band")
         open_ = tables.stored(rest.join(unsettled, "band", "left_semi"))
-        cells *= 4
+        cells *= 16
     class_of = texts
     if links is not None:
         class_of = texts.join(classes, "node", "left")
