@@ -6,11 +6,11 @@ keeps the earliest. A shingle stops as soon as its next arrival is later than ev
 documents cost little more than one arrival for each shingle. Two signatures agree in a slot with the
 probability Jaccard similarity of the documents.
 
-Equal texts are merged first. Documents that agree in a whole band of slots may be alike. They are not
-compared pair by pair: in each band's group everyone is compared with a leader, the member that meets
-most others (of edited copies, usually the original). Only groups that still hold several classes go on,
-with ever more leaders, until nobody is left to compare: no link between different texts is lost, and a
-group whose members are alike costs one comparison each, whatever its size.
+Equal texts are merged first. Documents that agree in a whole band of slots may be alike. In each band's
+group everyone is first compared with a leader, the member that meets most others (of edited copies,
+usually the original), which settles most groups at one comparison for each member. Where classes remain
+apart, the members outside the largest class are compared with all others, so no link between different
+texts is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ WORD_BYTES = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
 SHINGLE = 5
 #: At a similarity of 0.8, all bands differ in 9 of 10,000 pairs; at 0.3, one agrees in 66.
 BANDS, ROWS = 30, 7
+#: Shingles on either side of one task's comparisons within a group.
+CELL_BYTES = 8 << 20
 _GOLDEN = np.uint64(0x9E37_79B9_7F4A_7C15)
 
 
@@ -155,6 +157,68 @@ def _links(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
     return tables.stored(both.mapInArrow(verify, "src long, dst long"))
 
 
+def _links_between_classes(members: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+    """Links between members (band, node, class) of one band's group that are in different classes.
+
+    Of two such members, one at least is outside the group's largest class. Those outsiders are laid
+    against all members in cells of bounded size, so a group of any size spreads over many tasks.
+    """
+    sizes = members.join(shingles.select("node", F.length("__shingles").alias("size")), "node").groupBy(
+        "band", "class").agg(F.sum("size").alias("size"))
+    cut = lambda size: F.ceil(size / CELL_BYTES).cast("long")
+    groups = sizes.groupBy("band").agg(
+        F.sum("size").alias("size"), F.max(F.struct("size", "class")).alias("main")).select(
+        "band", F.col("main.class").alias("main"), cut(F.col("size")).alias("columns"),
+        cut(F.col("size") - F.col("main.size")).alias("rows"))
+    placed = members.join(groups, "band")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    one = lambda n: F.pmod(F.xxhash64("node", F.lit(n)), F.col(n))
+    everyone = placed.select("band", "node", "class", F.lit(False).alias("outside"),
+                             every("rows").alias("row"), one("columns").alias("column"))
+    outsiders = placed.filter(F.col("class") != F.col("main")).select(
+        "band", "node", "class", F.lit(True).alias("outside"), one("rows").alias("row"),
+        every("columns").alias("column"))
+    return everyone.unionByName(outsiders).join(shingles, "node").groupBy("band", "row", "column").applyInArrow(
+        lambda cell: _links_in_cell(cell, least), "src long, dst long")
+
+
+def _links_in_cell(cell: pa.Table, least: float) -> pa.Table:
+    """Compare each outsider of a cell with all its members at once."""
+    cell = cell.sort_by("outside")
+    nodes, classes, outside = (cell.column(c).to_numpy() for c in ("node", "class", "outside"))
+    texts = [np.frombuffer(x.as_buffer(), np.uint32) for x in cell.column("__shingles")]
+    n = int(np.count_nonzero(~outside))
+    owner, value = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
+    at = np.flatnonzero(np.append(True, (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])))
+    weight, owner = np.diff(np.append(at, len(value))), owner[at]
+    kinds, shingle = np.unique(value[at], return_inverse=True)
+    cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
+    size = np.diff(cuts)
+    share = weight / np.repeat(np.add.reduceat(weight, cuts[:-1]), size) if n else weight
+    repeats = np.bincount(owner, weight > 1, len(texts)) > 0
+    of_members, starts, source, target = shingle[:cuts[n]], cuts[:n], [], []
+    theirs = np.zeros(len(kinds))
+    for i in range(n, len(texts) if n else n):
+        own = slice(cuts[i], cuts[i + 1])
+        theirs[shingle[own]] = 1
+        common = np.add.reduceat(theirs[of_members], starts)
+        alike = common / (size[:n] + size[i] - common) >= least
+        other = classes[:n] != classes[i]
+        # Counts matter where shingles repeat; the shares in common limit the probability Jaccard similarity.
+        unsure = other & ~alike & (repeats[:n] | repeats[i])
+        if unsure.any():
+            theirs[shingle[own]] = share[own]
+            limit = np.add.reduceat(np.minimum(theirs[of_members], share[:cuts[n]]), starts)
+            for j in np.flatnonzero(unsure & (limit > least - 1e-9)):
+                alike[j] = similarity(texts[i], texts[j]) >= least
+        theirs[shingle[own]] = 0
+        linked = nodes[:n][alike & other]
+        source.append(np.full(len(linked), nodes[i]))
+        target.append(linked)
+    joined = lambda parts: pa.array(np.concatenate(parts) if parts else [], pa.int64())
+    return pa.table({"src": joined(source), "dst": joined(target)})
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                            least: float = 0.8) -> DataFrame:
     """Give near-duplicate documents a common class.
@@ -176,45 +240,25 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     crowd = banded.groupBy("band").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     members = banded.join(crowd, "band")
     meets = members.groupBy("node").agg(F.sum("crowd").alias("meets"))
-    # Each member of each group with more than one; `led`: everybody has been compared with it.
-    open_ = tables.stored(members.select("band", "node").join(meets, "node")
-                          .withColumn("led", F.lit(False)))
-    links, cells = None, 1
-    while open_.limit(1).count():
-        cell = F.pmod(F.xxhash64("node", F.lit(cells)), F.lit(cells))
-        leaders = (open_.filter(~F.col("led")).groupBy("band", cell.alias("cell"))
-                   .agg(F.max_by("node", F.struct("meets", -F.col("node"))).alias("leader"))
-                   .select("band", "leader"))
-        leaders = tables.stored(leaders)
-        known = [F.col("class") != F.col("leader_class")] if links is not None else []
-        led = leaders
-        if known:
-            led = leaders.join(open_.select("band", F.col("node").alias("leader"),
-                                            F.col("class").alias("leader_class")), ["band", "leader"])
-        pairs = open_.join(led, "band").filter(F.col("node") != F.col("leader"))
-        for condition in known:
-            pairs = pairs.filter(condition)
-        pairs = pairs.select(F.least("node", "leader").alias("src"),
-                             F.greatest("node", "leader").alias("dst")).distinct()
-        found = _links(pairs, shingles, least)
-        if links is None or found.limit(1).count():
-            links = found if links is None else links.unionByName(found)
-            classes = tables.stored(connected_components(links))
-        spent = leaders.select("band", F.col("leader").alias("node"), F.lit(True).alias("now"))
-        rest = (open_.select("band", "node", "meets", "led").join(spent, ["band", "node"], "left")
-                .withColumn("led", F.col("led") | F.coalesce("now", F.lit(False))).drop("now")
-                .join(classes, "node", "left")
-                .withColumn("class", F.coalesce("component", "node")).drop("component"))
-        unsettled = rest.groupBy("band").agg(
-            F.min("class").alias("low"), F.max("class").alias("high"),
-            F.count_if(~F.col("led")).alias("unled")).filter("low < high and unled > 0").select("band")
-        open_ = tables.stored(rest.join(unsettled, "band", "left_semi"))
-        cells *= 16
-    class_of = texts
-    if links is not None:
-        class_of = texts.join(classes, "node", "left")
-    else:
-        class_of = texts.withColumn("component", F.col("node"))
+    # Each member of each group with more than one.
+    members = tables.stored(members.select("band", "node").join(meets, "node"))
+    leaders = members.groupBy("band").agg(
+        F.max_by("node", F.struct("meets", -F.col("node"))).alias("leader"))
+    pairs = members.join(leaders, "band").filter(F.col("node") != F.col("leader")).select(
+        F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")).distinct()
+    links = _links(pairs, shingles, least)
+    classes = tables.stored(connected_components(links))
+    # In a group of two the leader has met everybody.
+    classed = members.select("band", "node").join(classes, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("class"))
+    unsettled = classed.groupBy("band").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("crowd")).filter(
+        "low < high and crowd > 2").select("band")
+    found = tables.stored(_links_between_classes(
+        tables.stored(classed.join(unsettled, "band", "left_semi")), shingles, least))
+    if found.limit(1).count():
+        classes = tables.stored(connected_components(links.unionByName(found)))
+    class_of = texts.join(classes, "node", "left")
     # A text's class is named by a row for now; every copy of the text has it.
     own = signed.drop("__bands", "__shingles").join(
         class_of.select("__key", F.coalesce("component", "node").alias("__class")), "__key", "left"

@@ -91,3 +91,23 @@ def test_classes_same_as_brute_force(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicate_classes(docs).collect() == []
+
+
+def test_links_between_classes_of_a_crowded_group(spark, monkeypatch):
+    """Cells of a few texts each find the same links as comparing everybody with everybody."""
+    monkeypatch.setattr(nd, "CELL_BYTES", 2000)
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 32, 100, np.uint32)
+    texts = []
+    for i in range(60):
+        own = base.copy()
+        own[:i % 25] = rng.integers(0, 1 << 32, i % 25, np.uint32)
+        texts.append(np.sort(np.append(own, own[50:50 + i % 3 * 20])))
+    classes = [0 if i % 4 else i for i in range(60)]
+    members = spark.createDataFrame([(7, i, c) for i, c in enumerate(classes)], "band long, node long, class long")
+    shingles = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(texts)],
+                                     "node long, __shingles binary")
+    found = nd._links_between_classes(members, shingles, 0.8).collect()
+    expected = {(i, j) for i in range(60) for j in range(i) if classes[i] != classes[j]
+                and nd.similarity(texts[i], texts[j]) >= 0.8}
+    assert expected and {(max(r), min(r)) for r in found} == expected
