@@ -114,7 +114,7 @@ def with_descriptions(docs: DataFrame, headers: DataFrame, labels: DataFrame,
     sources = label_lookup(labels, "source", lang, "__scode", "__slabel")
     heads = headers.select(F.col("invoice_header_id").alias("__hid"),
                            F.col("process_code").alias("__hproc"))
-    app = F.col("application_code")
+    app = F.rtrim("application_code")
     reason = F.col("debit_reason_code")
     line = F.col("line_description")
     joined = (docs

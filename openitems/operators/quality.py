@@ -95,7 +95,7 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, ref: Reference)
     ``child`` and ``parent`` are de-duplicated, conformed tables. A reference with any null part
     passes; codes compare as text (numbers written in decimal digits).
     """
-    ccols = [F.col(c).cast("string") if ref.label_kind else F.col(c) for c in ref.columns]
+    ccols = [F.rtrim(F.col(c).cast("string")) if ref.label_kind else F.col(c) for c in ref.columns]
     keys = child.select(*[c.alias(f"__c{i}") for i, c in enumerate(ccols)])
     kcols = [f"__c{i}" for i in range(len(ccols))]
     keys = keys.dropna(subset=kcols)

@@ -194,7 +194,7 @@ def invoice_header_mismatches(spark: SparkSession, location: str) -> DataFrame:
     known = (t.labels.where(F.col("label_kind") == "process")
              .select(F.col("code").alias("__known")).distinct().withColumn("__ok", F.lit(True)))
     heads = t.headers.select("invoice_header_id", "process_code", "invoice_date")
-    docs = (t.documents.where(F.col("application_code") == INVOICE)
+    docs = (t.documents.where(F.rtrim("application_code") == INVOICE)
             .select("transaction_id", "application_id", "transaction_date"))
     joined = (docs.join(heads, F.col("application_id") == F.col("invoice_header_id"))
               .join(F.broadcast(known), F.col("process_code") == F.col("__known"), "left"))

@@ -120,7 +120,7 @@ def dso_by_month(spark: SparkSession, location: str, first: dt.date = FIRST_MONT
               .groupBy(F.greatest(month_start("posting_date"), F.lit(first)).alias("month"))
               .agg(F.sum(net_amount("amount_debit", "amount_credit")).alias("__net")))
     sales = (t.documents.where((F.col("account_type_code") == CUSTOMER)
-                               & (F.col("application_code") == "Invoi")
+                               & (F.rtrim("application_code") == "Invoi")
                                & (F.col("current_balance") > 0)
                                & F.col("transaction_date").isNotNull())
              .groupBy(month_start("transaction_date").alias("month"))

@@ -74,7 +74,7 @@ def history_features(invoices: DataFrame, pairs: DataFrame) -> DataFrame:
 def _document_features(invoices: DataFrame, master: DataFrame, history: DataFrame) -> DataFrame:
     terms = master.where(F.col("account_type_code") == CUSTOMER).select(
         *ACCOUNT, F.col("payment_term").cast("double").alias("f_term"))
-    app = F.col("application_code")
+    app = F.rtrim("application_code")
     return (invoices.join(terms, ACCOUNT, "left").join(history, ACCOUNT, "left")
             .withColumn("f_log_amount", F.log1p(F.col("current_balance").cast("double")))
             .withColumn("f_days_to_due",

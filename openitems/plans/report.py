@@ -124,7 +124,7 @@ SELECT r.transaction_id, r.branch, r.owner_type_code, r.owner_id,
        p.CityCode, p.CityDescription, p.StateCode, p.StateDescription, p.CountryCode,
        p.CountryDescription, p.TaxOfficeCode, p.TaxOfficeDescription, p.TaxNumber,
        p.ATAtt01, p.ATAtt02, p.ATAtt03, p.ATAtt04, p.ATAtt05,
-       r.application_code AS ApplicationCode, ds.ApplicationDescription,
+       r.stored_application_code AS ApplicationCode, ds.ApplicationDescription,
        r.running_balance AS RunningBalance, r.remaining_invoice_balance AS RemainingInvoiceBalance
 FROM report r
 JOIN profile p ON p.account_type_code = r.owner_type_code AND p.account_id = r.owner_id

@@ -11,6 +11,7 @@ docs AS (
          rtrim(company_code, ' ') AS company_code, rtrim(office_code, ' ') AS office_code,
          transaction_date, rtrim(reference_number, ' ') AS reference_number, ref_number,
          payment_due_date, application_id, rtrim(application_code, ' ') AS application_code,
+         application_code AS stored_application_code,
          rtrim(debit_reason_code, ' ') AS debit_reason_code, line_description,
          amount_debit, amount_credit, current_balance, entered_at
   FROM account_transactions),

@@ -124,10 +124,11 @@ def text_limit(table: str, column: str) -> int:
     return TABLE_TEXT_LIMITS.get((table, column), TEXT_LIMITS.get(column, DEFAULT_TEXT_LIMIT))
 
 
-# Identifier and code columns: compared with trailing spaces removed, case-sensitively.
+# Identifier and code columns: compared with trailing spaces removed, case-sensitively. A document's
+# application_code is not among them: reports show it as stored, so comparisons trim it themselves.
 CODE_COLUMNS: dict[str, tuple[str, ...]] = {
     "account_transactions": ("account_id", "company_code", "office_code", "reference_number",
-                             "application_code", "debit_reason_code"),
+                             "debit_reason_code"),
     "general_ledger": ("account_id",),
     "payments": ("account_id",),
     "invoice_headers": ("process_code",),
