@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from openitems.llm import hashing, tables
-from openitems.operators.graph import connected_components
 
 #: Words are separated by white space.
 WORD_BYTES = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
@@ -34,6 +33,8 @@ SHINGLE = 5
 BANDS, ROWS = 30, 7
 #: Shingles on either side of one task's comparisons within a group.
 CELL_BYTES = 8 << 20
+#: Bytes of text that are signed at a time, so that the arrays stay in a core's cache.
+SIGNED_BYTES = 256 << 10
 _GOLDEN = np.uint64(0x9E37_79B9_7F4A_7C15)
 
 
@@ -56,7 +57,9 @@ def weighted_shingles(column: pa.Array) -> tuple[np.ndarray, ...]:
                                    firsts[:-1], firsts[1:])
     short = np.flatnonzero((count > 0) & (count < SHINGLE))
     hashes, text = np.append(hashes, whole[short]), np.append(text, short)
-    order = np.lexsort((hashes, text))
+    # One sort by text and leading bits of the hash, which at least 32 bits of shortened hashes need.
+    bits = len(count).bit_length()
+    order = np.argsort((text.astype(np.uint64) << np.uint64(64 - bits)) | (hashes >> np.uint64(bits)))
     hashes, text = hashes[order], text[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))[:len(text)]
     at = np.flatnonzero(new)
@@ -69,17 +72,24 @@ def prob_min_hash(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray, text
     """Signatures of ``texts`` weighted sets: in each slot the hash of the shingle that came first."""
     earliest = np.full(texts * slots, np.inf)
     signature = np.zeros(texts * slots, np.uint64)
-    time, latest, turn = np.zeros(len(text)), np.full(texts, np.inf), 0
+    time, latest, drawn = np.zeros(len(text)), np.full(texts, np.inf), 0
     while len(text):
-        turn += 1
-        drawn = hashing.mixed(hashes + np.uint64(turn * int(_GOLDEN) % (1 << 64)))
-        chance = ((drawn >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
-        time = time - np.log(chance) / weight
-        slot = text * slots + (hashing.mixed(drawn) % np.uint64(slots)).astype(np.int64)
-        sooner = np.flatnonzero(time < earliest[slot])
-        sooner = sooner[np.argsort(-time[sooner], kind="stable")]  # of several the earliest is set last
-        earliest[slot[sooner]] = time[sooner]
-        signature[slot[sooner]] = hashes[sooner]
+        # Few texts need many arrivals, so ever more are drawn at once; any too many change nothing.
+        turns = max(1, drawn // 3)
+        draws = hashing.mixed(hashes[:, None] + np.arange(
+            drawn + 1, drawn + turns + 1, dtype=np.uint64) * _GOLDEN)
+        drawn += turns
+        chance = ((draws >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
+        times = time[:, None] + np.cumsum(-np.log(chance), axis=1) / weight[:, None]
+        time = times[:, -1]
+        arrival = np.flatnonzero(times < latest[text][:, None])
+        shingle = arrival // turns
+        slot = text[shingle] * slots + (hashing.mixed(draws.ravel()[arrival]) % np.uint64(slots)).astype(np.int64)
+        times = times.ravel()[arrival]
+        sooner = np.flatnonzero(times < earliest[slot])
+        sooner = sooner[np.argsort(-times[sooner], kind="stable")]  # of several the earliest is set last
+        earliest[slot[sooner]] = times[sooner]
+        signature[slot[sooner]] = hashes[shingle[sooner]]
         latest = earliest.reshape(texts, slots).max(axis=1)
         on = time < latest[text]
         text, hashes, weight, time = text[on], hashes[on], weight[on], time[on]
@@ -106,9 +116,10 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return max(plain, float(total))
 
 
-def _signed(docs: DataFrame, text: str) -> DataFrame:
+def _signed(docs: DataFrame, text: str, keep_text: bool) -> DataFrame:
     """``docs`` with a row id, a key of the words, band keys and the shingles' short hashes."""
-    schema = T.StructType([*docs.schema.fields, T.StructField("__row", T.LongType()),
+    kept = [c for c in docs.columns if keep_text or c != text]
+    schema = T.StructType([*docs.select(*[F.col(f"`{c}`") for c in kept]).schema.fields, T.StructField("__row", T.LongType()),
                            T.StructField("__key", T.BinaryType()),
                            T.StructField("__bands", T.ArrayType(T.LongType())),
                            T.StructField("__shingles", T.BinaryType())])
@@ -116,7 +127,7 @@ def _signed(docs: DataFrame, text: str) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows in tables.slices(batch, text):
+            for rows in tables.slices(batch, text, SIGNED_BYTES):
                 n = rows.num_rows
                 owner, hashes, weight, keys = weighted_shingles(
                     rows.column(rows.schema.get_field_index(text)))
@@ -129,6 +140,7 @@ def _signed(docs: DataFrame, text: str) -> DataFrame:
                 lengths = np.where(some, BANDS, 0)
                 short = np.repeat((hashes >> np.uint64(32)).astype(np.uint32), weight)
                 cuts = np.searchsorted(np.repeat(owner, weight), np.arange(n + 1))
+                rows = rows.select(kept)
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array(np.arange(row, row + n)),
                      pa.array([k.tobytes() if s else None for k, s in zip(keys.T.copy(), some)],
@@ -157,6 +169,30 @@ def _links(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
     return tables.stored(both.mapInArrow(verify, "src long, dst long"))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """(node, component) for each node of the ``links`` (src, dst); the smallest node names a component.
+
+    Each round, a node takes the smallest label around it, then that label's own label.
+    """
+    links = tables.stored(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    labels = tables.stored(links.groupBy(F.col("src").alias("node")).agg(
+        F.least("node", F.min("dst")).alias("label")))
+    before, now = None, _fingerprint(labels)
+    while now != before:
+        near = links.join(labels.toDF("dst", "label"), "dst").select(F.col("src").alias("node"), "label")
+        near = near.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        # A label is a node of its component and has a label itself.
+        labels = tables.stored(near.join(labels.toDF("label", "next"), "label").select(
+            "node", F.least("label", "next").alias("label")))
+        before, now = now, _fingerprint(labels)
+    return labels.toDF("node", "component")
+
+
+def _fingerprint(labels: DataFrame) -> tuple:
+    """One number that changes with any label."""
+    return tuple(labels.agg(F.sum(F.xxhash64("node", "label").cast("decimal(20,0)"))).first())
+
+
 def _links_between_classes(members: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
     """Links between members (band, node, class) of one band's group that are in different classes.
 
@@ -220,7 +256,7 @@ def _links_in_cell(cell: pa.Table, least: float) -> pa.Table:
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                           least: float = 0.8) -> DataFrame:
+                           least: float = 0.8, keep_text: bool = True) -> DataFrame:
     """Give near-duplicate documents a common class.
 
     Documents belong to one class if a chain of texts leads from one to the other, neighbours of which
@@ -229,25 +265,27 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     ``class_id`` (the smallest document id of the class), ``class_size`` and ``is_first`` (true for one
     row of each class, that with the smallest id). Columns of these names are replaced. A null or
     wordless text is a class of its own. Rows without id have a null class id unless others of their class have one.
+    Without ``keep_text`` the texts are left out of the result and of what is written on the way.
     """
-    signed = _signed(tables.without(docs, "class_id", "class_size", "is_first"), text)
+    signed = _signed(tables.without(docs, "class_id", "class_size", "is_first"), text, keep_text)
     texts = signed.filter(F.col("__key").isNotNull()).groupBy("__key").agg(
         F.min("__row").alias("node"), F.count("*").alias("copies"))
     texts = tables.stored(texts)
-    shingles = signed.select(F.col("__row").alias("node"), "__shingles")
     banded = signed.select(F.explode("__bands").alias("band"), F.col("__row").alias("node")).join(
         texts.select("node"), "node", "left_semi")
     crowd = banded.groupBy("band").agg(F.count("*").alias("crowd")).filter("crowd > 1")
-    members = banded.join(crowd, "band")
-    meets = members.groupBy("node").agg(F.sum("crowd").alias("meets"))
     # Each member of each group with more than one.
-    members = tables.stored(members.select("band", "node").join(meets, "node"))
-    leaders = members.groupBy("band").agg(
+    members = tables.stored(banded.join(crowd, "band"))
+    meets = tables.stored(members.groupBy("node").agg(F.sum("crowd").alias("meets")))
+    # Texts that meet no other need no comparison, so their shingles stay where they are.
+    shingles = tables.stored(signed.select(F.col("__row").alias("node"), "__shingles").join(
+        meets.select("node"), "node", "left_semi"))
+    leaders = members.join(meets, "node").groupBy("band").agg(
         F.max_by("node", F.struct("meets", -F.col("node"))).alias("leader"))
     pairs = members.join(leaders, "band").filter(F.col("node") != F.col("leader")).select(
         F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")).distinct()
     links = _links(pairs, shingles, least)
-    classes = tables.stored(connected_components(links))
+    classes = tables.stored(_components(links))
     # In a group of two the leader has met everybody.
     classed = members.select("band", "node").join(classes, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("class"))
@@ -257,7 +295,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     found = tables.stored(_links_between_classes(
         tables.stored(classed.join(unsettled, "band", "left_semi")), shingles, least))
     if found.limit(1).count():
-        classes = tables.stored(connected_components(links.unionByName(found)))
+        classes = tables.stored(_components(links.unionByName(found)))
     class_of = texts.join(classes, "node", "left")
     # A text's class is named by a row for now; every copy of the text has it.
     own = signed.drop("__bands", "__shingles").join(
@@ -275,4 +313,4 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     docs = spark.read.parquet(f"{location}/documents.parquet").select("doc_id", "text")
-    return near_duplicate_classes(docs).select("doc_id", "class_id", "class_size", "is_first")
+    return near_duplicate_classes(docs, keep_text=False).select("doc_id", "class_id", "class_size", "is_first")
