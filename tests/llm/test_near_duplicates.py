@@ -93,6 +93,16 @@ def test_empty_table(spark):
     assert nd.near_duplicate_classes(docs).collect() == []
 
 
+def test_classes_without_the_texts(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(3, text, "a"), (1, text + " more", "b"), (2, "other words", "c")],
+                                 "doc_id long, text string, source string")
+    found = nd.near_duplicate_classes(docs, keep_text=False)
+    assert found.columns == ["doc_id", "source", "class_id", "class_size", "is_first"]
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "b", 1, 2, True), (2, "c", 2, 1, True), (3, "a", 1, 2, False)]
+
+
 def test_links_between_classes_of_a_crowded_group(spark, monkeypatch):
     """Cells of a few texts each find the same links as comparing everybody with everybody."""
     monkeypatch.setattr(nd, "CELL_BYTES", 2000)
