@@ -1,12 +1,13 @@
 """Toxicity by compression distance.
 
 Two Zstandard dictionaries are made from labelled text: one of stretches that toxic documents use far
-more often than others, one of ordinary words. A window of text that compresses better with the toxic
-dictionary than with the ordinary one looks toxic. How many such windows, and by how many bytes, make a
-document toxic is calibrated on the labelled documents.
+more often than others, one of the most common ordinary words. A window of text that compresses better
+with the toxic dictionary than with the ordinary one looks toxic. How many different windows, and by how
+many bytes, make a document toxic is calibrated on the labelled documents.
 
 A window is one word. Before it stands a short run-in that both dictionaries hold, so that every frame
-is compressed and its length is exact to the byte, however short the word.
+is compressed and its length is exact to the byte, however short the word. After it stands a run-out,
+since Zstandard looks for no match that starts in the last eight bytes of a frame.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ from openitems.llm.quality import BoostedTrees, fit_boosted_trees
 
 #: Letters stay, lower-cased; everything else parts words.
 _LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
-_RUN_IN = bytes(range(1, 25))
+_RUN_IN, _RUN_OUT = bytes(range(1, 25)), bytes([*range(25, 32), 127])
 #: Bytes of the stretches that are looked for, and how many of them the toxic dictionary holds.
-_STRETCHES, _TOXIC_STRETCHES, _ORDINARY_WORDS = (5, 7, 9), 60, 300
+_STRETCHES, _TOXIC_STRETCHES, _ORDINARY_WORDS = (5, 7, 9), 60, 3000
 #: Bytes that a word saves with the toxic dictionary, from which it is counted.
 _SAVINGS = (2, 3, 4, 5, 6, 8)
 _REMEMBERED_WORDS = 500_000
+#: Share of ordinary documents that may be taken for toxic so that more toxic ones are found.
+_WRONGLY_FLAGGED = 0.01
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -46,7 +49,7 @@ def _stretches(words: set[bytes]) -> set[bytes]:
 
 
 def train_dictionaries(texts: list[tuple[str | None, int]]) -> tuple[bytes, bytes]:
-    """Dictionary contents, the most telling last, where matches are cheapest: toxic and ordinary."""
+    """Dictionary contents, the most common last, where matches are cheapest: toxic and ordinary."""
     toxic = [_words(t) for t, label in texts if label]
     others = [_words(t) for t, label in texts if not label]
     counts: Counter = Counter()
@@ -67,9 +70,10 @@ def train_dictionaries(texts: list[tuple[str | None, int]]) -> tuple[bytes, byte
             if at:
                 found[w[min(a for a, _ in at):max(b for _, b in at)]] += 1
     best = sorted(found, key=lambda s: (-found[s], s))[:_TOXIC_STRETCHES]
-    ordinary = sorted({w for words in others for w in words})
-    ordinary = random.Random(0).sample(ordinary, min(_ORDINARY_WORDS, len(ordinary)))
-    return b"".join(best[::-1]) + _RUN_IN, b" ".join(ordinary) + _RUN_IN
+    common = Counter(w for words in others for w in set(words))
+    ordinary = [w for w in common if not any(s in b" " + w + b" " for s in best)]
+    ordinary = sorted(ordinary, key=lambda w: (-common[w], w))[:_ORDINARY_WORDS]
+    return b"".join(best[::-1]) + _RUN_IN, b" ".join(ordinary[::-1]) + _RUN_IN
 
 
 class _Savings:
@@ -88,20 +92,42 @@ class _Savings:
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
         for word in {w for w in words if w not in known}:
-            window = _RUN_IN + b" " + word + b" "
+            window = _RUN_IN + b" " + word + b" " + _RUN_OUT
             known[word] = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
     def features(self, text: str | None) -> list[float]:
-        """How many words save how much, how much the best saves, and the number of words."""
-        saved = self(_words(text))
-        return [*((saved >= s).sum() for s in _SAVINGS), saved.max(initial=0), np.log1p(len(saved))]
+        """How many different words save how much, how much the best saves, and the number of words."""
+        words = _words(text)
+        saved = self(list(set(words)))
+        return [*((saved >= s).sum() for s in _SAVINGS), saved.max(initial=0), np.log1p(len(words))]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     contents: tuple[bytes, bytes]
     thresholds: BoostedTrees
+    #: Probability from which a document is taken for toxic.
+    least: float = 0.5
+
+
+def _fitted(x: np.ndarray, y: np.ndarray) -> BoostedTrees:
+    return fit_boosted_trees(x, y, trees=60, depth=3, rate=0.1)
+
+
+def least_toxic_score(x: np.ndarray, y: np.ndarray, folds: int = 5) -> float:
+    """The lowest score of a toxic document that at most ``_WRONGLY_FLAGGED`` of the others reach.
+
+    Each document is scored by trees that were grown without it. The result is 0.5 at most: what is more
+    likely toxic than not always counts as toxic.
+    """
+    score, fold = np.zeros(len(y)), np.arange(len(y)) % folds
+    for k in range(folds):
+        score[fold == k] = _fitted(x[fold != k], y[fold != k]).score(x[fold == k])
+    others = np.sort(score[y == 0])[::-1]
+    if not len(others):
+        return 0.5
+    return float(score[(y == 1) & (score > others[int(_WRONGLY_FLAGGED * len(others))])].min(initial=0.5))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
@@ -119,7 +145,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
     savings = _Savings(contents)
     x = np.array([savings.features(t) for t, _ in texts[half:]]) if texts else np.zeros((0, 1))
     y = np.array([toxic for _, toxic in texts[half:]], float)
-    return ToxicityModel(contents, fit_boosted_trees(x, y, trees=60, depth=3, rate=0.1))
+    return ToxicityModel(contents, _fitted(x, y), least_toxic_score(x, y))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -148,4 +174,4 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     model = train_toxicity_model(docs, spark.read.parquet(f"{location}/labels.parquet"))
     return with_toxicity(docs, model).select(
         "doc_id", labelled.is_held_out().alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+        (F.col("toxicity") >= model.least).cast("int").alias("predicted"))

@@ -16,7 +16,7 @@ def test_held_out_accuracy(spark, sf_mid):
     found, wrong = sum(r.predicted for r in toxic), sum(r.predicted for r in others)
     print("area", better / len(toxic) / len(others), "found", found / len(toxic), "wrong", wrong / len(others))
     assert better / len(toxic) / len(others) > 0.85
-    assert found / len(toxic) > 0.5 and wrong / len(others) < 0.03
+    assert found / len(toxic) > 0.8 and wrong / len(others) < 0.03
 
 
 def test_odd_rows(spark):
@@ -30,3 +30,10 @@ def test_odd_rows(spark):
     assert len(scored) == len(texts) and all(0 <= r.toxicity <= 1 for r in scored)
     model = toxicity.train_toxicity_model(docs.limit(0), labels.limit(0))
     assert toxicity.with_toxicity(docs.limit(0), model).collect() == []
+
+
+def test_short_words_at_the_end_of_a_frame_save_bytes():
+    # Words made up for the test.
+    savings = toxicity._Savings((b" idiot  scum " + toxicity._RUN_IN, b"table chair" + toxicity._RUN_IN))
+    assert min(savings([b"idiot", b"scum"])) >= 2
+    assert savings.features("idiot idiot idiot")[0] == 1
