@@ -4,7 +4,9 @@ A document is a weighted set: its shingles of five words with their counts. Each
 arrivals of a Poisson process whose rate is its weight, each to a random slot of the signature; a slot
 keeps the earliest. A shingle stops as soon as its next arrival is later than every slot's, so long
 documents cost little more than one arrival for each shingle. Two signatures agree in a slot with the
-probability Jaccard similarity of the documents.
+probability Jaccard similarity of the documents. Texts with repeated shingles have a second signature, in
+which every shingle weighs the same: there, slots agree with the plain Jaccard similarity, which stays high
+where copies repeat a passage a different number of times.
 
 Equal texts are merged first. Documents that agree in a whole band of slots may be alike. In each band's
 group everyone is first compared with a leader, the member that meets most others (of edited copies,
@@ -96,6 +98,31 @@ def prob_min_hash(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray, text
     return signature.reshape(texts, slots)
 
 
+def band_keys(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray,
+              texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and key of each band of ``texts`` weighted sets, ordered by text, no key twice for one text.
+
+    Both signatures share their keys. They are the same for a text that repeats no shingle, so that text
+    meets others by either.
+    """
+    def keys(signature: np.ndarray) -> np.ndarray:
+        n = len(signature)
+        at = np.arange(0, n * BANDS * ROWS, ROWS)
+        return hashing.mixed(hashing.stretch_hashes(hashing.prefix_sums(signature.ravel()), at, at + ROWS)
+                             + np.tile(np.arange(BANDS, dtype=np.uint64), n) * _GOLDEN).reshape(n, BANDS)
+
+    weighted = keys(prob_min_hash(text, hashes, weight, texts))
+    some = np.flatnonzero(np.bincount(text, minlength=texts))
+    repeats = np.bincount(text, weight > 1, texts) > 0
+    again, own = np.flatnonzero(repeats), repeats[text]
+    plain = keys(prob_min_hash(np.searchsorted(again, text[own]), hashes[own],
+                               np.ones(np.count_nonzero(own), np.int64), len(again)))
+    new = plain != weighted[again]
+    owner = np.append(np.repeat(some, BANDS), np.repeat(again, new.sum(axis=1)))
+    order = np.argsort(owner, kind="stable")
+    return owner[order], np.append(weighted[some].ravel(), plain[new])[order]
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """The larger of the Jaccard and the probability Jaccard similarity of two sorted multisets."""
     a, x = np.unique(a, return_counts=True)
@@ -131,13 +158,8 @@ def _signed(docs: DataFrame, text: str, keep_text: bool) -> DataFrame:
                 n = rows.num_rows
                 owner, hashes, weight, keys = weighted_shingles(
                     rows.column(rows.schema.get_field_index(text)))
-                signature = prob_min_hash(owner, hashes, weight, n)
-                sums = hashing.prefix_sums(signature.ravel())
-                at = np.arange(0, n * BANDS * ROWS, ROWS)
-                bands = hashing.mixed(hashing.stretch_hashes(sums, at, at + ROWS)
-                                      + np.tile(np.arange(BANDS, dtype=np.uint64), n) * _GOLDEN)
+                banded, bands = band_keys(owner, hashes, weight, n)
                 some = np.bincount(owner, minlength=n) > 0
-                lengths = np.where(some, BANDS, 0)
                 short = np.repeat((hashes >> np.uint64(32)).astype(np.uint32), weight)
                 cuts = np.searchsorted(np.repeat(owner, weight), np.arange(n + 1))
                 rows = rows.select(kept)
@@ -146,8 +168,8 @@ def _signed(docs: DataFrame, text: str, keep_text: bool) -> DataFrame:
                      pa.array([k.tobytes() if s else None for k, s in zip(keys.T.copy(), some)],
                               pa.binary()),
                      pa.ListArray.from_arrays(
-                         pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)),
-                         pa.array(bands.reshape(n, BANDS)[some].ravel().view(np.int64))),
+                         pa.array(np.searchsorted(banded, np.arange(n + 1)).astype(np.int32)),
+                         pa.array(bands.view(np.int64))),
                      pa.array([short[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
                     schema=pa.schema([*rows.schema, ("__row", pa.int64()), ("__key", pa.binary()),
                                       ("__bands", pa.list_(pa.int64())), ("__shingles", pa.binary())]))

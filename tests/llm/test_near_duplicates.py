@@ -42,6 +42,21 @@ def test_similarity_and_estimate():
         assert abs((signature[0] == signature[1]).mean() - exact) < 0.08
 
 
+def test_copies_that_repeat_a_passage_share_a_band():
+    texts = []
+    for k in range(200):
+        once = [f"w{k}x{i}" for i in range(104)]
+        texts += [" ".join(once), " ".join(once + once[-24:] * 9), " ".join(once + once[-24:] * 3), None]
+    owner, hashes, weight, _ = nd.weighted_shingles(pa.array(texts))
+    owner, keys = nd.band_keys(owner, hashes, weight, len(texts))
+    bands = [keys[owner == i].tolist() for i in range(len(texts))]
+    assert all(len(b) == len(set(b)) for b in bands)
+    for i in range(0, len(texts), 4):
+        once, often, thrice, nothing = map(set, bands[i:i + 4])
+        assert once & often and once & thrice and often & thrice
+        assert len(once) == nd.BANDS and not nothing
+
+
 def test_classes_same_as_brute_force(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(300)]
@@ -59,6 +74,9 @@ def test_classes_same_as_brute_force(spark):
         chain[7 * i:7 * i + 1] = ["new", "words"]
         docs.append(" ".join(chain))
     docs += [" ".join(text(rng.randint(1, 60))) for _ in range(40)]
+    for _ in range(8):  # alike but for how often they repeat a passage
+        once = text(104)
+        docs += [" ".join(once), " ".join(once + once[-24:] * 9)]
     docs = [(i if i != 9 else None, t, 5) for i, t in enumerate(docs)]
     rng.shuffle(docs)
     docs.append(docs[0])
