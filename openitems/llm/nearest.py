@@ -2,9 +2,10 @@
 
 Each hash function is one random projection. Instead of fixed buckets it keeps the projected values
 sorted, and a query opens a window centred on its own value. Widening the windows of all functions
-together plays the part of hashing anew with larger buckets (*virtual rehashing*). A vector that lies in
-the windows of enough functions is a candidate and is verified with its exact cosine; a query stops
-widening when it has collected candidates enough.
+together plays the part of hashing anew with larger buckets (*virtual rehashing*): at any radius, a vector
+no farther than that lies in a known share of the windows. Whatever lies in that many is a candidate and is
+verified with its exact cosine. A query stops once its k-th best candidate lies within the radius searched,
+since nothing nearer is then likely to be left.
 
 Vectors are indexed in blocks of bounded size and queries meet them in blocks too, so any number of
 either spreads over tasks of the same size. Only each block's best few go on to the final ranking.
@@ -13,6 +14,7 @@ either spreads over tasks of the same size. Only each block's best few go on to
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import erf, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +25,21 @@ from pyspark.sql.window import Window
 from openitems.llm import tables
 
 #: Vectors that share one index, and queries that search it in one task.
-INDEX_ROWS, QUERY_ROWS = 16_384, 2_048
-FUNCTIONS = 64
-#: Of the functions, how many must agree; and the share of an index to verify for each query.
-THRESHOLD, CANDIDATES = 0.65, 0.04
-#: Half the width of the windows, step by step, for unit vectors.
-WIDTHS = (0.3, 0.45, 0.6, 0.8, 1.1, 1.5)
+INDEX_ROWS, QUERY_ROWS = 16_384, 16_384
+FUNCTIONS = 128
+#: Distances between unit vectors up to which the search goes, step by step; the last takes in everything.
+RADII = (0.2, 0.4, 0.6, 0.75, 0.85, 0.95, 1.0, 1.05, 1.1, 1.15, 1.2, 1.25, 1.3, 1.35, 1.4, np.inf)
+#: Half a window's width for each unit of radius.
+WINDOW = 1.2
 _SEED = 7
 
 
+def collisions_needed(functions: int) -> int:
+    """Windows that hold a vector at the radius searched, but for one standard deviation."""
+    share = erf(WINDOW / sqrt(2))
+    return int(functions * share - sqrt(functions * share * (1 - share)))
+
+
 class CollisionIndex:
     """Sorted projections of one block of unit vectors."""
 
@@ -41,27 +49,29 @@ class CollisionIndex:
         self.order = np.argsort(projected, axis=1, kind="stable")
         self.values = np.take_along_axis(projected, self.order, axis=1)
 
-    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
-        """For each query the vectors that collide with it often enough, at least ``wanted`` of them."""
+    def widening(self, queries: np.ndarray) -> Iterator[Iterator[tuple[float, np.ndarray]]]:
+        """For each query, the radii searched and the vectors that become candidates at each."""
+        for start in range(0, len(queries), 256):
+            centre = (queries[start:start + 256] @ self.directions).T
+            # Ends of each query's window in each function.
+            ends = np.stack([[[np.searchsorted(v, c - w), np.searchsorted(v, c + w, "right")]
+                              for v, c in zip(self.values, centre)] for w in WINDOW * np.array(RADII)])
+            for query in range(centre.shape[1]):
+                yield self._widen(ends[..., query])
+
+    def _widen(self, ends: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
         functions, n = self.values.shape
-        need, wanted = int(np.ceil(THRESHOLD * functions)), min(wanted, n)
-        centre = (queries @ self.directions).T
-        # Ends of each query's window in each function, for ever wider windows; the last hold everything.
-        ends = np.stack([[[np.searchsorted(v, c - w), np.searchsorted(v, c + w, "right")]
-                          for v, c in zip(self.values, centre)] for w in (*WIDTHS, np.inf)])
-        for query in range(len(queries)):
-            counts = np.zeros(n, np.int64)
-            low = high = ends[0, :, 0, query]
-            for a, b in zip(ends[:, :, 0, query], ends[:, :, 1, query]):
-                # Only what a wider window adds is counted.
-                new = [o[i:j] for o, *cuts in zip(self.order, a, low, high, b)
-                       for i, j in (cuts[:2], cuts[2:])]
-                counts += np.bincount(np.concatenate(new), minlength=n)
-                low, high = a, b
-                found = np.flatnonzero(counts >= need)
-                if len(found) >= wanted:
-                    break
-            yield found
+        counts, known, need = np.zeros(n, np.int64), np.zeros(n, bool), collisions_needed(functions)
+        low = high = ends[0, :, 0]
+        for radius, (a, b) in zip(RADII, ends.transpose(0, 2, 1)):
+            # Only what a wider window adds is counted.
+            new = [o[i:j] for o, *cuts in zip(self.order, a, low, high, b)
+                   for i, j in (cuts[:2], cuts[2:])]
+            counts += np.bincount(np.concatenate(new), minlength=n)
+            low, high = a, b
+            found = (counts >= need) & ~known
+            known |= found
+            yield radius, np.flatnonzero(found)
 
 
 def _usable(column: str):
@@ -104,15 +114,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_i
             ids, x = _matrix(block)
             norms = np.linalg.norm(x, axis=1)
             index = CollisionIndex(x / norms[:, None])
-            enough = max(20 * k, int(CANDIDATES * len(ids)))
             queries, asked_for = _matrix(wanted)
             lengths = np.linalg.norm(asked_for, axis=1)
-            for query, q, norm, found in zip(queries, asked_for, lengths, index.candidates(
-                    asked_for / lengths[:, None], enough)):
-                found = found[ids[found] != query]
-                score = np.einsum("ij,j->i", x[found], q) / (norms[found] * norm)
-                best = np.lexsort((ids[found], -score))[:k]
-                out += [(query, i, s) for i, s in zip(ids[found[best]].tolist(), score[best].tolist())]
+            for query, q, norm, steps in zip(queries, asked_for, lengths,
+                                             index.widening(asked_for / lengths[:, None])):
+                best, score = np.zeros(0, np.int64), np.zeros(0)
+                for radius, found in steps:
+                    found = found[ids[found] != query]
+                    best = np.append(best, found)
+                    score = np.append(score, np.einsum("ij,j->i", x[found], q) / (norms[found] * norm))
+                    order = np.lexsort((ids[best], -score))[:k]
+                    best, score = best[order], score[order]
+                    if len(best) == k and score[-1] >= 1 - radius ** 2 / 2:
+                        break
+                out += [(query, i, s) for i, s in zip(ids[best].tolist(), score.tolist())]
         query, other, score = zip(*out) if out else ((), (), ())
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(other, pa.int64()),
                          "score": pa.array(score, pa.float64())})

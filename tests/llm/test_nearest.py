@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -21,19 +22,34 @@ def exhaustive(rows, queries, k):
     return out
 
 
-def test_recall(spark, sf_mid, monkeypatch):
-    monkeypatch.setattr(nearest, "INDEX_ROWS", 300)
-    table = spark.read.parquet(f"{sf_mid}/embeddings.parquet")
+def test_recall(spark, sf_mid):
+    location = os.path.join(os.path.dirname(sf_mid), "sf0.1")
+    table = spark.read.parquet(f"{location}/embeddings.parquet")
     rows = [(r.vec_id, r.embedding) for r in table.orderBy("vec_id").collect()]
+    queries = [i for i, _ in rows if i % 4 == 0]
     found = defaultdict(list)
-    for r in nearest.embedding_neighbours(spark, sf_mid).orderBy("query_id", "rank").collect():
+    for r in nearest.nearest_neighbours(table, table.filter("vec_id % 4 = 0")).orderBy("query_id", "rank").collect():
         found[r.query_id].append(r.vec_id)
         assert r["rank"] == len(found[r.query_id])
-    want = exhaustive(rows, [i for i, _ in rows if i % 50 == 0], 5)
+    want = exhaustive(rows, queries, 5)
     assert found.keys() == want.keys()
     assert sum(len({*found[q]} & {*want[q]}) for q in want) >= 0.9 * 5 * len(want)
 
 
+def test_few_vectors_are_verified():
+    x = np.random.default_rng(3).normal(size=(8_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    verified = 0
+    for query, steps in enumerate(nearest.CollisionIndex(x).widening(x[:50])):
+        score = np.zeros(0)
+        for radius, found in steps:
+            verified += len(found)
+            score = np.sort(np.append(score, x[found] @ x[query]))
+            if len(score) > 5 and score[-6] >= 1 - radius ** 2 / 2:
+                break
+    assert verified < 0.25 * 50 * len(x)
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 0.0]), (4, None), (5, [None, 1.0]),
             (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0]), (8, []), (9, [1.0, 1.0]), (None, [1.0, 0.0]),
