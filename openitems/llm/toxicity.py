@@ -12,10 +12,11 @@ since Zstandard looks for no match that starts in the last eight bytes of a fram
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -106,9 +107,8 @@ class _Savings:
 @dataclass(frozen=True)
 class ToxicityModel:
     contents: tuple[bytes, bytes]
+    #: Gives a document's score; from 0.5 it is taken for toxic.
     thresholds: BoostedTrees
-    #: Probability from which a document is taken for toxic.
-    least: float = 0.5
 
 
 def _fitted(x: np.ndarray, y: np.ndarray) -> BoostedTrees:
@@ -145,11 +145,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
     savings = _Savings(contents)
     x = np.array([savings.features(t) for t, _ in texts[half:]]) if texts else np.zeros((0, 1))
     y = np.array([toxic for _, toxic in texts[half:]], float)
-    return ToxicityModel(contents, _fitted(x, y), least_toxic_score(x, y))
+    trees, least = _fitted(x, y), least_toxic_score(x, y)
+    # Shifted on the scale of the trees, so that the calibrated score becomes 0.5 and their order stays.
+    return ToxicityModel(contents, replace(trees, base=trees.base + math.log((1 - least) / least)))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``toxicity``, the probability that a text is toxic, replacing a column of that name.
+    """Add ``toxicity``, from 0 to 1, replacing a column of that name; toxic texts have 0.5 or more.
 
     Null and empty texts have no words and are scored as such.
     """
@@ -174,4 +176,4 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     model = train_toxicity_model(docs, spark.read.parquet(f"{location}/labels.parquet"))
     return with_toxicity(docs, model).select(
         "doc_id", labelled.is_held_out().alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= model.least).cast("int").alias("predicted"))
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
