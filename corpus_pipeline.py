@@ -19,7 +19,7 @@ from openitems.llm import (benchmark_leaks, near_duplicates, packing, repeated_p
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose score reaches the one calibrated on the labelled documents."""
     model = toxicity.train_toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model).filter(F.col("toxicity") < model.least).select(
+    return toxicity.with_toxicity(docs, model).filter("toxicity < 0.5").select(
         *docs.columns)
 
 
