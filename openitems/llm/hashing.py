@@ -7,12 +7,17 @@ take a handful of array operations.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 _SEED = 20_240_229
 _BASE = 0x9E37_79B9_7F4A_7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_BITS = 12
+_STEP = 1 << _BITS
+#: Bytes of text whose words are hashed at a time.
+_PIECE = 1 << 20
 
 #: Random values for the 256 bytes.
 BYTE_VALUES = np.random.Generator(np.random.PCG64(_SEED)).integers(
@@ -29,26 +34,34 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) <= n:
-        size = max(2 * len(_powers[0]), n + 1)
-        for k, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
+@lru_cache
+def _powers(base: int, size: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, 2… modulo 2**64."""
+    steps = np.full(size, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+def _split_powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables: a power below ``n`` is the product of one entry of each."""
+    return _powers(base, _STEP), _powers(pow(base, _STEP, 1 << 64), 1 << (n // _STEP).bit_length())
 
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:
     """Sums from which :func:`stretch_hashes` takes the hash of any stretch of ``values``."""
-    out = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power(len(values))[0][:len(values)], out=out[1:])
+    n = len(values)
+    low, high = _split_powers(_BASE, n)
+    terms = np.multiply.outer(high[:n // _STEP + 1], low).ravel()[:n]
+    terms *= values
+    out = np.zeros(n + 1, np.uint64)
+    np.cumsum(terms, out=out[1:])
     return out
 
 
 def stretch_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of the elements from ``start`` up to ``end``, wherever in the buffer they stand."""
-    return mixed((sums[end] - sums[start]) * _power(len(sums))[1][start])
+    low, high = _split_powers(_INVERSE, len(sums))
+    return mixed((sums[end] - sums[start]) * low[start & (_STEP - 1)] * high[start >> _BITS])
 
 
 def words(data: np.ndarray, offsets: np.ndarray,
@@ -71,7 +84,15 @@ def words(data: np.ndarray, offsets: np.ndarray,
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return stretch_hashes(prefix_sums(BYTE_VALUES[data]), starts, ends)
+    """Hash of each word of the buffer, piece by piece, so that a very long text takes no more memory."""
+    out, done = np.empty(len(starts), np.uint64), 0
+    while done < len(starts):
+        first = starts[done]
+        upto = max(done + 1, int(np.searchsorted(ends, first + _PIECE, "right")))
+        sums = prefix_sums(BYTE_VALUES[data[first:ends[upto - 1]]])
+        out[done:upto] = stretch_hashes(sums, starts[done:upto] - first, ends[done:upto] - first)
+        done = upto
+    return out
 
 
 def window_starts(firsts: np.ndarray, size: int) -> np.ndarray:

@@ -127,6 +127,10 @@ class _Words:
                 self.words[word] = b"".join(map(self.parts.__getitem__, parts))
         return b"".join(map(self.words.__getitem__, words))
 
+    def forget(self) -> None:
+        self.words.clear()
+        self.parts.clear()
+
     def _tokenise(self, parts: list[bytes]) -> None:
         """Words of letters alone go in as one text, and are told apart by the tokens that end words."""
         texts = [p.decode() for p in parts]
@@ -148,8 +152,8 @@ class _Words:
 
 
 @lru_cache(maxsize=1)
-def _remembered(path: str) -> _Words:
-    """One memory for all tasks that a Python process runs."""
+def _tokenizer(path: str) -> _Words:
+    """Loaded once for all tasks that a Python process runs."""
     return _Words(path)
 
 
@@ -169,7 +173,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         dealt = TaskContext.get().partitionId() * 7919
-        words = _remembered(tokenizer)
+        words = _tokenizer(tokenizer)
         for batch in batches:
             for rows in tables.slices(batch, "text"):
                 data, offsets = tables.text_buffer(rows.column(1))
@@ -189,6 +193,8 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
                     "dealt": pa.array(np.arange(dealt, dealt + len(out))),
                     "ids": pa.array(ids, pa.binary())})
                 dealt += len(out)
+        # The process lives on and may run other jobs next, which need the memory.
+        words.forget()
 
     def pack(table: pa.Table) -> pa.Table:
         sequence, offset = best_two_fit(table.column("length").to_numpy(), capacity)
