@@ -2,18 +2,16 @@
 
 The running sum is the heart of the report and the place where one large customer could sink a
 cluster: a plain ``Window.partitionBy(customer)`` sends all of a customer's documents to one task.
-``running_sum`` instead builds the prefix sum level by level along the sort order:
+``running_sum`` is a distributed prefix sum instead:
 
-1. rows are first aggregated to the finest ordering group (for the report: customer, date and
+1. rows are first aggregated to one per place in the order (for the report: customer, date and
    reference) with partial aggregation, so a batch of a million equal rows becomes one row before
    any shuffle;
-2. level 1 (the document date) is summed per customer — one row per customer and day, a size bounded
-   by the calendar, not by the data — and its exclusive running sum is a small window;
-3. each finer level is a window over the groups of one parent only (one customer-day), plus the
-   parent's offset;
-4. rows get the sum of their group by one equi-join, which AQE splits if a single group is hot.
-
-Every window therefore sees at most the children of one parent group, never a whole customer.
+2. those are range-partitioned on customer and order, which cuts a large customer, and even a single
+   busy day, into ranges of about equal size, and each range is summed on its own;
+3. each customer's total of a range is carried into that customer's later ranges. Only customers that
+   lie across a cut have any, so at most one total per range is carried;
+4. rows get the sum of their place by one equi-join, which AQE splits if a single place is hot.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_open, remaining_amount
+from ..session import ensure_checkpoint_dir
 from ..sources.schema import TOTAL
 
 
@@ -70,6 +69,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str],
     return joined.drop(*[f"__r_{c}" for c in on])
 
 
+def in_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Number ranges of ``order`` of about equal size, each held by one task, as ``__range``.
+
+    The result is written to the shared folder: a range partitioning that is computed again may cut
+    elsewhere, and whoever reads the ranges twice would see rows move between them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint()
+
+
 def running_sum(df: DataFrame, partition: Sequence[str], levels: Sequence[Level],
                 value: str, out: str = "running_balance") -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same partition that sort at or before
@@ -77,45 +86,35 @@ def running_sum(df: DataFrame, partition: Sequence[str], levels: Sequence[Level]
 
     Nulls in ``value`` are skipped; the sum is null when no non-null value is in the frame, as a SQL
     window sum is. Make the last level unique (e.g. an ID) to get one sum per row.
+
+    The sums of the ranges are computed at once and kept in the shared folder, since a repeated
+    range partitioning may cut elsewhere; the rows themselves are read lazily, as usual.
     """
     part = list(partition)
-    # The input is read twice (the group aggregation and the final join) with different columns.
-    # It is recomputed rather than persisted: a persisted copy would outlive the job (and pile up
+    # The rows are read twice (the aggregation and the final join) with different columns.
+    # They are recomputed rather than persisted: a persisted copy would outlive the job (and pile up
     # in streams, one per micro-batch), and measured, recomputing is cheaper than materialising.
     keyed = df.select("*", *[lv.column().alias(f"__k{i}") for i, lv in enumerate(levels)])
     keys = [f"__k{i}" for i in range(len(levels))]
-    ordered = [Level(k, descending=lv.descending) for k, lv in zip(keys, levels)]
+    order = [Level(k, descending=lv.descending).order() for k, lv in zip(keys, levels)]
 
-    # Finest groups: one row per partition and full sort key, built with partial aggregation.
-    groups = keyed.groupBy(*part, *keys).agg(
+    places = keyed.groupBy(*part, *keys).agg(
         F.sum(value).cast(TOTAL).alias("__s"), F.count(value).alias("__n"))
-
-    # Exclusive prefix of each level within its parent, accumulated from the coarsest level down.
-    # The finest level is the groups table itself, so it needs no aggregation of its own.
-    before = None
-    for depth in range(1, len(keys) + 1):
-        parent = part + keys[:depth - 1]
-        last = depth == len(keys)
-        level = groups if last else groups.groupBy(*parent, keys[depth - 1]).agg(
-            F.sum("__s").alias("__s"), F.sum("__n").alias("__n"))
-        w = (Window.partitionBy(*parent).orderBy(ordered[depth - 1].order())
-             .rowsBetween(Window.unboundedPreceding, -1))
-        level = level.select(
-            *parent, keys[depth - 1], *(["__s", "__n"] if last else []),
-            F.coalesce(F.sum("__s").over(w), F.lit(0)).cast(TOTAL).alias("__bs"),
-            F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__bn"))
-        if before is not None:
-            level = (null_safe_join(level, before.withColumnsRenamed(
-                        {"__bs": "__ps", "__bn": "__pn"}), parent)
-                     .select(*parent, keys[depth - 1], *(["__s", "__n"] if last else []),
-                             (F.col("__bs") + F.col("__ps")).cast(TOTAL).alias("__bs"),
-                             (F.col("__bn") + F.col("__pn")).alias("__bn")))
-        before = level
-
-    sums = before.select(*part, *keys,
-                         F.when(F.col("__n") + F.col("__bn") > 0,
-                                (F.col("__bs") + F.coalesce(F.col("__s"), F.lit(0))).cast(TOTAL))
-                         .alias(out))
+    ranged = in_ranges(places, [*part, *order])
+
+    within = Window.partitionBy(*part, "__range").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select(*part, *keys, "__range", F.sum("__s").over(within).alias("__s"),
+                          F.sum("__n").over(within).alias("__n"))
+    earlier = Window.partitionBy(*part).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy(*part, "__range").agg(F.sum("__s").alias("__s"), F.sum("__n").alias("__n"))
+               .select(*part, "__range", F.sum("__s").over(earlier).alias("__cs"),
+                       F.sum("__n").over(earlier).alias("__cn"))
+               .where(F.col("__cn").isNotNull()))
+    total = F.coalesce("__s", F.lit(0)) + F.coalesce("__cs", F.lit(0))
+    # At most one row per range, a number fixed by the partition count: safe to broadcast.
+    sums = null_safe_join(local, F.broadcast(carried), [*part, "__range"], "left").select(
+        *part, *keys, F.when(F.col("__n") + F.coalesce("__cn", F.lit(0)) > 0, total.cast(TOTAL)).alias(out))
     return null_safe_join(keyed, sums, part + keys).select(*df.columns, out)
 
 
@@ -124,15 +123,10 @@ def report_order(reference: str = "reference_number", date: str = "transaction_d
     """Newest first: date descending, then reference descending, nulls last.
 
     With ``unique_by`` rows equal on date and reference are ordered by that column descending, so
-    every row gets its own running sum. Ties then fall into ID ranges of fixed width, which bounds
-    the rows a single window sees even for a huge batch posted under one reference.
+    every row gets its own running sum.
     """
     levels = [Level(date, descending=True), Level(reference, descending=True)]
-    if unique_by is not None:
-        levels.append(Level(f"__{unique_by}_range",
-                            F.floor(F.col(unique_by) / F.lit(1 << 16)), descending=True))
-        levels.append(Level(unique_by, descending=True))
-    return levels
+    return levels + ([Level(unique_by, descending=True)] if unique_by is not None else [])
 
 
 def fifo_allocate(df: DataFrame, key: str | Sequence[str] = "customer_code",

@@ -25,16 +25,12 @@ ACCOUNT = ["account_type_code", "account_id"]
 
 def invoice_order() -> list[Level]:
     """Oldest first: date, then reference, then transaction ID, nulls last."""
-    return [Level("transaction_date"), Level("reference_number"),
-            Level("__tid_range", F.floor(F.col("transaction_id") / F.lit(1 << 16))),
-            Level("transaction_id")]
+    return [Level("transaction_date"), Level("reference_number"), Level("transaction_id")]
 
 
 def payment_order() -> list[Level]:
     """Oldest first: payment date, nulls last, then payment ID."""
-    return [Level("payment_date"),
-            Level("__pid_range", F.floor(F.col("payment_id") / F.lit(1 << 16))),
-            Level("payment_id")]
+    return [Level("payment_date"), Level("payment_id")]
 
 
 def _cents(c: str) -> F.Column:

@@ -71,10 +71,7 @@ def customer_statement(spark: SparkSession, location: str) -> DataFrame:
                            & F.col("posting_date").isNotNull())
             .select("ledger_id", "account_id", "posting_date", "amount_debit", "amount_credit",
                     net_amount("amount_debit", "amount_credit").alias("__net")))
-    levels = [Level("posting_date"),
-              Level("__lid_range", F.floor(F.col("ledger_id") / F.lit(1 << 16))),
-              Level("ledger_id")]
-    ran = running_sum(rows, ["account_id"], levels, "__net")
+    ran = running_sum(rows, ["account_id"], [Level("posting_date"), Level("ledger_id")], "__net")
     return ran.select("ledger_id", "account_id", "posting_date", "amount_debit", "amount_credit",
                       "running_balance")
 
