@@ -7,7 +7,9 @@ planner (AQE broadcasts a side only once its measured size is below the threshol
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -65,39 +67,50 @@ def latest_salesperson(assignments: DataFrame, labels: DataFrame) -> DataFrame:
 
 def account_profile(master: DataFrame, descriptions: DataFrame, addresses: DataFrame,
                     defaults: DataFrame, attributes: DataFrame, assignments: DataFrame,
-                    labels: DataFrame, lang: str = REPORT_LANG) -> DataFrame:
-    """One row of report owner columns per account master row."""
+                    labels: DataFrame, lang: str = REPORT_LANG,
+                    columns: Collection[str] = PROFILE_COLUMNS) -> DataFrame:
+    """One row of report owner columns per account master row.
+
+    Each lookup is joined only if one of the wanted ``columns`` comes from it: the planner cannot
+    know that a left join on a unique key changes nothing, so it would keep an unused one.
+    """
     key = ["account_type_code", "account_id"]
-    names = (descriptions.where(F.col("lang_code") == lang)
-             .select(*key, F.col("account_name").alias("__name")))
-    types = label_lookup(labels, "customer_type", lang)
-    reps = latest_salesperson(assignments, labels).withColumnsRenamed(
-        {"representative_id": "__rep", "full_name": "__rep_name"})
-    addr = (defaults.select(*key, "address_link_id")
-            .join(addresses, "address_link_id")
-            .select(*key, *[F.col(c).alias(f"__{c}") for c, _ in ADDRESS_COLUMNS]))
-    attrs = attributes.select(*key, *[F.col(c).alias(f"__{c}") for c, _ in ATTRIBUTE_COLUMNS])
-
-    joined = (master
-              .join(names, key, "left")
-              .join(types, F.col("customer_type_code").cast("string") == F.col("__code"), "left")
-              .join(reps, key, "left")
-              .join(addr, key, "left")
-              .join(attrs, key, "left"))
-    return joined.select(
-        *key,
-        blank_if_null("__name").alias("CustomerDescription"),
-        F.col("payment_term").alias("PaymentTerm"),
-        F.coalesce(F.col("avg_days_debit"), F.lit(0)).alias("AverageDay_Debit"),
-        F.coalesce(F.col("avg_due_date_debit"), F.lit(EMPTY_DATE)).alias("AverageDueDate_Debit"),
-        F.col("sales_channel_code").alias("SalesChannelCode"),
-        blank_if_null("__rep").alias("SalespersonCode"),
-        blank_if_null("__rep_name").alias("SalespersonFullName"),
-        F.col("customer_type_code").alias("CustomerTypeCode"),
-        blank_if_null("__label").alias("CustomerTypeDescription"),
-        *[blank_if_null(f"__{c}").alias(name) for c, name in ADDRESS_COLUMNS],
-        *[F.col(f"__{c}").alias(name) for c, name in ATTRIBUTE_COLUMNS],
-    )
+    found: dict[str, Column] = {
+        "PaymentTerm": F.col("payment_term"),
+        "AverageDay_Debit": F.coalesce(F.col("avg_days_debit"), F.lit(0)),
+        "AverageDueDate_Debit": F.coalesce(F.col("avg_due_date_debit"), F.lit(EMPTY_DATE)),
+        "SalesChannelCode": F.col("sales_channel_code"),
+        "CustomerTypeCode": F.col("customer_type_code")}
+
+    def lookup(rows: DataFrame, joined: DataFrame, on, more: dict[str, Column]) -> DataFrame:
+        if not more.keys() & set(columns):
+            return rows
+        found.update(more)
+        return rows.join(joined, on, "left")
+
+    rows = lookup(master, descriptions.where(F.col("lang_code") == lang)
+                  .select(*key, F.col("account_name").alias("__name")), key,
+                  {"CustomerDescription": blank_if_null("__name")})
+    rows = lookup(rows, label_lookup(labels, "customer_type", lang),
+                  F.col("customer_type_code").cast("string") == F.col("__code"),
+                  {"CustomerTypeDescription": blank_if_null("__label")})
+    rows = lookup(rows, latest_salesperson(assignments, labels).withColumnsRenamed(
+        {"representative_id": "__rep", "full_name": "__rep_name"}), key,
+        {"SalespersonCode": blank_if_null("__rep"), "SalespersonFullName": blank_if_null("__rep_name")})
+    rows = lookup(rows, defaults.select(*key, "address_link_id").join(addresses, "address_link_id")
+                  .select(*key, *[F.col(c).alias(f"__{c}") for c, _ in ADDRESS_COLUMNS]), key,
+                  {name: blank_if_null(f"__{c}") for c, name in ADDRESS_COLUMNS})
+    rows = lookup(rows, attributes.select(*key, *[F.col(c).alias(f"__{c}") for c, _ in ATTRIBUTE_COLUMNS]),
+                  key, {name: F.col(f"__{c}") for c, name in ATTRIBUTE_COLUMNS})
+    return rows.select(*key, *[found[name].alias(name) for name in PROFILE_COLUMNS if name in columns])
+
+
+def with_source(docs: DataFrame, labels: DataFrame, lang: str = REPORT_LANG) -> DataFrame:
+    """Add ``ApplicationDescription``, the label of the application a document comes from."""
+    sources = label_lookup(labels, "source", lang, "__scode", "__slabel")
+    return (docs.join(sources, F.rtrim("application_code") == F.col("__scode"), "left")
+            .withColumn("ApplicationDescription", blank_if_null("__slabel"))
+            .drop("__scode", "__slabel"))
 
 
 def with_descriptions(docs: DataFrame, headers: DataFrame, labels: DataFrame,
@@ -111,7 +124,6 @@ def with_descriptions(docs: DataFrame, headers: DataFrame, labels: DataFrame,
     """
     process = label_lookup(labels, "process", lang, "__pcode", "__plabel")
     reasons = label_lookup(labels, "debit_reason", lang, "__rcode", "__rlabel")
-    sources = label_lookup(labels, "source", lang, "__scode", "__slabel")
     heads = headers.select(F.col("invoice_header_id").alias("__hid"),
                            F.col("process_code").alias("__hproc"))
     app = F.rtrim("application_code")
@@ -120,15 +132,12 @@ def with_descriptions(docs: DataFrame, headers: DataFrame, labels: DataFrame,
     joined = (docs
               .join(heads, (F.col("application_id") == F.col("__hid")) & (app == INVOICE), "left")
               .join(process, F.col("__hproc") == F.col("__pcode"), "left")
-              .join(reasons, reason == F.col("__rcode"), "left")
-              .join(sources, app == F.col("__scode"), "left"))
+              .join(reasons, reason == F.col("__rcode"), "left"))
     first_sep = F.when((app.isNotNull() & (app != INVOICE)) | (reason.isNotNull() & is_blank(reason)),
                        F.lit("")).otherwise(F.lit(" - "))
     second_sep = F.when(is_blank(line), F.lit("")).otherwise(F.lit(" - "))
     description = F.when(line.isNotNull(), F.concat(
         blank_if_null(F.when(app == INVOICE, F.col("__plabel"))), first_sep,
         blank_if_null("__rlabel"), second_sep, line))
-    return (joined.withColumn("Description", description)
-            .withColumn("ApplicationDescription", blank_if_null("__slabel"))
-            .drop("__hid", "__hproc", "__pcode", "__plabel", "__rcode", "__rlabel",
-                  "__scode", "__slabel"))
+    return with_source(joined.withColumn("Description", description), labels, lang).drop(
+        "__hid", "__hproc", "__pcode", "__plabel", "__rcode", "__rlabel")

@@ -51,7 +51,7 @@ def write_report_by_dates(t: ErpTables, target: str, dates: Sequence[dt.date]) -
     if not missing:
         return
     ensure_checkpoint_dir(spark)
-    base = report_rows(t).select(*BY_DATE_COLUMNS).drop("DaysOverdue").checkpoint()
+    base = report_rows(t, columns=BY_DATE_COLUMNS).select(*BY_DATE_COLUMNS).drop("DaysOverdue").checkpoint()
     spread = (base.withColumn("report_date", F.explode(F.array(*[F.lit(d) for d in missing])))
               .withColumn("DaysOverdue", days_overdue("PaymentDueDate", F.col("report_date"))))
     (spread.select("report_date", *BY_DATE_COLUMNS).write.mode("overwrite")

@@ -26,9 +26,14 @@ def balances_of(t: ErpTables) -> DataFrame:
                               "amount_credit"), t.relations)
 
 
+def narrow_documents(t: ErpTables, *more: str) -> DataFrame:
+    """Documents with what their settlement needs, and the given columns."""
+    return t.narrow("account_transactions", *DOCUMENT_COLUMNS, *more)
+
+
 def _consolidated_narrow(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location)
-    return consolidated_of(t, docs=t.narrow("account_transactions", *DOCUMENT_COLUMNS))
+    return consolidated_of(t, docs=narrow_documents(t))
 
 
 def consolidated_of(t: ErpTables, mode: str = LITERAL, docs: DataFrame | None = None) -> DataFrame:

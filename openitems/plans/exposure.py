@@ -19,14 +19,19 @@ from ..operators.fifo import report_order, running_sum
 from ..operators.ranking import global_rank, top_k
 from ..sources.schema import TOTAL
 from ..sources.tables import load_tables
-from .core import balances_of, consolidated_of
+from .core import balances_of, consolidated_of, narrow_documents
 from .report import report_ctes, report_rows
 
 _BUCKET_COLUMNS = [*BUCKETS, "total_open"]
 
 
-def _rows(spark: SparkSession, location: str, report_date, mode: str = LITERAL) -> DataFrame:
-    return report_rows(load_tables(spark, location), report_date, mode)
+# What every exposure figure is made of.
+_ITEM = ("CustomerCode", "PaymentDueDate", "RemainingInvoiceBalance")
+
+
+def _rows(spark: SparkSession, location: str, report_date, *columns: str) -> DataFrame:
+    """Report rows with the columns of an open item and the given ones; no other is looked up."""
+    return report_rows(load_tables(spark, location), report_date, columns=[*_ITEM, *columns])
 
 
 def _past_due(report_date) -> F.Column:
@@ -47,13 +52,13 @@ def aging_buckets(spark: SparkSession, location: str,
 def aging_buckets_by_salesperson(spark: SparkSession, location: str,
                                  report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Aging buckets of open receivables per sales representative."""
-    return bucket_report(_rows(spark, location, report_date), ["SalespersonCode"], report_date)
+    return bucket_report(_rows(spark, location, report_date, "SalespersonCode"), ["SalespersonCode"], report_date)
 
 
 def aging_buckets_by_city(spark: SparkSession, location: str,
                           report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Aging buckets of open receivables per country and city of the owner's default address."""
-    rows = _rows(spark, location, report_date)
+    rows = _rows(spark, location, report_date, "CountryCode", "CityCode", "CityDescription")
     return rows.groupBy("CountryCode", "CityCode").agg(
         F.max("CityDescription").alias("city_description"),
         *bucket_sums(_past_due(report_date), "RemainingInvoiceBalance"))
@@ -86,7 +91,7 @@ def credit_exposure_by_customer(spark: SparkSession, location: str,
 def credit_exposure_by_salesperson(spark: SparkSession, location: str,
                                    report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Open, overdue and weighted lateness per representative's portfolio."""
-    rows = _rows(spark, location, report_date)
+    rows = _rows(spark, location, report_date, "SalespersonCode")
     return exposure(rows, ["SalespersonCode"], report_date, with_customers=True).select(
         "SalespersonCode", "customers", "open_amount", "overdue_amount", "open_documents",
         "weighted_days_late")
@@ -116,7 +121,7 @@ def top_overdue_customers(spark: SparkSession, location: str, k: int = 100,
 def top_open_documents(spark: SparkSession, location: str, k: int = 100,
                        report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """The k largest open items across all customers."""
-    rows = _rows(spark, location, report_date)
+    rows = _rows(spark, location, report_date, "ReferenceNumber", "DaysOverdue")
     order = [F.col("RemainingInvoiceBalance").desc(), F.col("transaction_id").asc(),
              F.col("CustomerCode").asc()]
     return top_k(rows, order, k).select("rank", "transaction_id", "CustomerCode",
@@ -127,7 +132,7 @@ def top_open_documents(spark: SparkSession, location: str, k: int = 100,
 def overdue_by_customer_type(spark: SparkSession, location: str,
                              report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Open and overdue receivables per customer type."""
-    rows = _rows(spark, location, report_date)
+    rows = _rows(spark, location, report_date, "CustomerTypeCode", "CustomerTypeDescription", "DaysOverdue")
     rem = F.col("RemainingInvoiceBalance")
     return rows.groupBy("CustomerTypeCode").agg(
         F.max("CustomerTypeDescription").alias("customer_type_description"),
@@ -139,7 +144,7 @@ def overdue_by_customer_type(spark: SparkSession, location: str,
 def open_amount_by_company_office(spark: SparkSession, location: str,
                                   report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Open receivables per company and office."""
-    rows = _rows(spark, location, report_date)
+    rows = _rows(spark, location, report_date, "CompanyCode", "OfficeCode")
     return rows.groupBy(F.rtrim("CompanyCode").alias("CompanyCode"),
                         F.rtrim("OfficeCode").alias("OfficeCode")).agg(
         sum_money("RemainingInvoiceBalance").alias("open_amount"),
@@ -150,7 +155,7 @@ def open_amount_by_company_office(spark: SparkSession, location: str,
 def open_amount_by_source(spark: SparkSession, location: str,
                           report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Open receivables per source application label."""
-    rows = _rows(spark, location, report_date)
+    rows = _rows(spark, location, report_date, "ApplicationDescription", "DaysOverdue")
     rem = F.col("RemainingInvoiceBalance")
     return rows.groupBy("ApplicationDescription").agg(
         sum_money(rem).alias("open_amount"),
@@ -162,7 +167,7 @@ def open_items_by_owner(spark: SparkSession, location: str,
                         report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Open receivables per customer split by the account that owns the documents: the
     customer's own account and each linked vendor account aged under it."""
-    rows = _rows(spark, location, report_date)
+    rows = _rows(spark, location, report_date, "DaysOverdue")
     rem = F.col("RemainingInvoiceBalance")
     return rows.groupBy("CustomerCode", "owner_type_code", "owner_id").agg(
         sum_money(rem).alias("open_amount"),
@@ -198,7 +203,7 @@ def approx_overdue_quantiles(spark: SparkSession, location: str,
 def approx_distinct_debtors(spark: SparkSession, location: str,
                             report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Approximate distinct debtors per representative (HyperLogLog++, 1 % relative error)."""
-    rows = _rows(spark, location, report_date)
+    rows = _rows(spark, location, report_date, "SalespersonCode")
     return rows.groupBy("SalespersonCode").agg(
         F.approx_count_distinct("CustomerCode", rsd=0.01).alias("debtors"))
 
@@ -210,7 +215,7 @@ def ledger_reconciliation(spark: SparkSession, location: str,
     bal = balances_of(t).where(F.col("total_balance") > 0).select("customer_code", "total_balance")
 
     def allocated(mode: str, name: str) -> DataFrame:
-        return (report_rows(t, report_date, mode).groupBy(F.col("CustomerCode").alias("customer_code"))
+        return (report_rows(t, report_date, mode, columns=_ITEM).groupBy(F.col("CustomerCode").alias("customer_code"))
                 .agg(F.sum("RemainingInvoiceBalance").alias(name)))
 
     out = (bal.join(allocated(LITERAL, "__lit"), "customer_code", "left")
@@ -225,7 +230,7 @@ def ledger_reconciliation(spark: SparkSession, location: str,
 def boundary_ties(spark: SparkSession, location: str) -> DataFrame:
     """Groups of documents sharing date and reference that straddle the FIFO cut."""
     t = load_tables(spark, location)
-    rows = (consolidated_of(t).where(F.col("total_balance") > 0)
+    rows = (consolidated_of(t, docs=narrow_documents(t)).where(F.col("total_balance") > 0)
             .select("customer_code", "transaction_date", "reference_number", "current_balance",
                     "total_balance"))
     ran = running_sum(rows, ["customer_code"], report_order(), "current_balance")
@@ -249,7 +254,7 @@ def vendor_balance_mismatches(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location)
     bal = balances_of(t).select(F.col("customer_code").alias("__code"),
                                 F.col("total_balance").alias("__own"))
-    rows = (consolidated_of(t).where((F.col("branch") == "vendor")
+    rows = (consolidated_of(t, docs=narrow_documents(t)).where((F.col("branch") == "vendor")
                                      & (F.col("owner_id") != F.col("customer_code")))
             .select("transaction_id", "customer_code", "owner_id",
                     F.col("total_balance").alias("literal_balance")))

@@ -52,11 +52,12 @@ def group_exposure(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location)
     groups = components_of(t).where(F.col("group_size") >= 2)
     key = ["account_type_code", "account_id"]
-    ledger = (t.ledger.groupBy(*key)
+    ledger = (t.postings.groupBy(*key)
               .agg(F.sum(net_amount("amount_debit", "amount_credit")).alias("__net")))
     ledger_net = (groups.join(ledger, key, "left").groupBy("group_id", "group_size")
                   .agg(sum_money("__net").alias("ledger_net")))
-    open_by = (report_rows(t, mode=RECONCILED).groupBy(F.col("CustomerCode").alias("account_id"))
+    open_by = (report_rows(t, mode=RECONCILED, columns=["CustomerCode", "RemainingInvoiceBalance"])
+               .groupBy(F.col("CustomerCode").alias("account_id"))
                .agg(F.sum("RemainingInvoiceBalance").alias("__open"))
                .withColumn("account_type_code", F.lit(CUSTOMER)))
     opened = (groups.join(open_by, key).groupBy("group_id")

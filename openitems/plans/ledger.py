@@ -12,6 +12,7 @@ from ..operators.balances import vendor_links
 from ..operators.fifo import Level, running_sum
 from ..sources.schema import CUSTOMER, TOTAL, VENDOR
 from ..sources.tables import load_tables
+from .core import narrow_documents
 from .sql_common import BALANCES_SQL, CLEAN_TABLES_SQL, with_ctes
 
 # Months covered by the monthly series.
@@ -28,11 +29,11 @@ def subledger_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location)
     key = ["account_type_code", "account_id"]
     zero = F.lit(0).cast(TOTAL)
-    docs = t.documents.select(*key, F.col("current_balance").cast(TOTAL).alias("d"),
+    docs = narrow_documents(t).select(*key, F.col("current_balance").cast(TOTAL).alias("d"),
                               zero.alias("p"), zero.alias("l"))
     pays = t.payments.select(*key, zero.alias("d"), F.col("amount").cast(TOTAL).alias("p"),
                              zero.alias("l"))
-    ledger = t.ledger.select(*key, zero.alias("d"), zero.alias("p"),
+    ledger = t.postings.select(*key, zero.alias("d"), zero.alias("p"),
                              net_amount("amount_debit", "amount_credit").alias("l"))
     sides = docs.unionByName(pays).unionByName(ledger).dropna(subset=key)
     per = sides.groupBy(*key).agg(sum_money("d").alias("documents_net"),
@@ -46,10 +47,10 @@ def vendor_netting(spark: SparkSession, location: str) -> DataFrame:
     """For customers linked to vendors: own receivable, linked vendors' part and their sum."""
     t = load_tables(spark, location)
     links = vendor_links(t.relations).select("vendor_code", "customer_code").distinct()
-    own = (t.ledger.where(F.col("account_type_code") == CUSTOMER)
+    own = (t.postings.where(F.col("account_type_code") == CUSTOMER)
            .groupBy(F.col("account_id").alias("customer_code"))
            .agg(sum_money("amount_debit").alias("__od"), sum_money("amount_credit").alias("__oc")))
-    vendor_net = (t.ledger.where(F.col("account_type_code") == VENDOR)
+    vendor_net = (t.postings.where(F.col("account_type_code") == VENDOR)
                   .groupBy(F.col("account_id").alias("vendor_code"))
                   .agg(sum_money("amount_debit").alias("__vd"),
                        sum_money("amount_credit").alias("__vc")))
@@ -67,7 +68,7 @@ def vendor_netting(spark: SparkSession, location: str) -> DataFrame:
 def customer_statement(spark: SparkSession, location: str) -> DataFrame:
     """Each customer ledger posting with the account's running balance after it."""
     t = load_tables(spark, location)
-    rows = (t.ledger.where((F.col("account_type_code") == CUSTOMER)
+    rows = (t.postings.where((F.col("account_type_code") == CUSTOMER)
                            & F.col("posting_date").isNotNull())
             .select("ledger_id", "account_id", "posting_date", "amount_debit", "amount_credit",
                     net_amount("amount_debit", "amount_credit").alias("__net")))
@@ -84,7 +85,7 @@ def monthly_ledger_balances(spark: SparkSession, location: str,
     then work on one row per account-month, a size set by the calendar.
     """
     t = load_tables(spark, location)
-    rows = t.ledger.where((F.col("account_type_code") == CUSTOMER)
+    rows = t.postings.where((F.col("account_type_code") == CUSTOMER)
                           & F.col("posting_date").isNotNull())
     monthly = rows.groupBy("account_id", month_start("posting_date").alias("month")).agg(
         sum_money("amount_debit").alias("month_debit"),
@@ -112,11 +113,11 @@ def dso_by_month(spark: SparkSession, location: str, first: dt.date = FIRST_MONT
     months = spark.range(1).select(F.explode(F.sequence(
         F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"))
     # Postings before the first month count toward its receivables.
-    posted = (t.ledger.where((F.col("account_type_code") == CUSTOMER)
+    posted = (t.postings.where((F.col("account_type_code") == CUSTOMER)
                              & F.col("posting_date").isNotNull())
               .groupBy(F.greatest(month_start("posting_date"), F.lit(first)).alias("month"))
               .agg(F.sum(net_amount("amount_debit", "amount_credit")).alias("__net")))
-    sales = (t.documents.where((F.col("account_type_code") == CUSTOMER)
+    sales = (narrow_documents(t, "application_code").where((F.col("account_type_code") == CUSTOMER)
                                & (F.rtrim("application_code") == "Invoi")
                                & (F.col("current_balance") > 0)
                                & F.col("transaction_date").isNotNull())

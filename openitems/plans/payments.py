@@ -12,6 +12,7 @@ from ..operators.balances import customer_balances as _balances
 from ..operators.settlement import ACCOUNT, match_payments as _match
 from ..sources.schema import CUSTOMER, TOTAL
 from ..sources.tables import ErpTables, load_tables
+from .core import narrow_documents
 from .report import report_ctes, report_rows
 from .sql_common import BALANCES_SQL, CLEAN_TABLES_SQL, with_ctes
 
@@ -20,7 +21,7 @@ CURVE_END = dt.date(2025, 12, 1)
 
 
 def pairs_of(t: ErpTables) -> DataFrame:
-    return _match(t.documents, t.payments)
+    return _match(narrow_documents(t, "payment_due_date"), t.payments)
 
 
 def match_payments(spark: SparkSession, location: str) -> DataFrame:
@@ -94,7 +95,7 @@ def cohort_collection_curves(spark: SparkSession, location: str,
                              end_month: dt.date = CURVE_END) -> DataFrame:
     """Cumulative share of each invoicing month collected by months after invoicing."""
     t = load_tables(spark, location)
-    invoices = (t.documents.where((F.col("current_balance") > 0)
+    invoices = (narrow_documents(t).where((F.col("current_balance") > 0)
                                   & F.col("transaction_date").isNotNull())
                 .select(month_start("transaction_date").alias("cohort"), "current_balance"))
     invoiced = invoices.groupBy("cohort").agg(sum_money("current_balance").alias("invoiced"))
@@ -150,7 +151,7 @@ def _last_customer_payment(t: ErpTables, up_to: dt.date | None = None,
 def negative_balances(spark: SparkSession, location: str) -> DataFrame:
     """Customers with a credit balance, what they are owed and when they last paid."""
     t = load_tables(spark, location)
-    bal = _balances(t.ledger, t.relations).where(F.col("total_balance") < 0)
+    bal = _balances(t.postings, t.relations).where(F.col("total_balance") < 0)
     masters = (t.master.where(F.col("account_type_code") == CUSTOMER)
                .select(F.col("account_id").alias("__m")).distinct())
     last = _last_customer_payment(t)
@@ -167,7 +168,8 @@ def dormant_open_balances(spark: SparkSession, location: str,
     t = load_tables(spark, location)
     if isinstance(report_date, str):
         report_date = dt.date.fromisoformat(report_date)
-    open_by = (report_rows(t, report_date).groupBy("CustomerCode")
+    open_by = (report_rows(t, report_date, columns=["CustomerCode", "RemainingInvoiceBalance"])
+               .groupBy("CustomerCode")
                .agg(sum_money("RemainingInvoiceBalance").alias("open_amount")))
     last = _last_customer_payment(t, report_date, positive=True)
     out = (open_by.join(last, F.col("CustomerCode") == F.col("__paid_by"), "left")

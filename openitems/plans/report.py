@@ -9,16 +9,19 @@ as enriching first, at a fraction of the shuffle volume.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import DEFAULT_REPORT_DATE, days_overdue
 from ..operators.documents import LITERAL, RECONCILED
-from ..operators.enrich import account_profile, with_descriptions
+from ..operators.enrich import (PROFILE_COLUMNS, REPORT_LANG, account_profile,
+                                with_descriptions, with_source)
 from ..operators.fifo import fifo_allocate, report_order
+from ..sources.schema import SCHEMAS
 from ..sources.tables import ErpTables, load_tables
-from .core import consolidated_of
+from .core import DOCUMENT_COLUMNS, consolidated_of, narrow_documents
 from .profiles import LOOKUPS_SQL
 from .sql_common import (BALANCES_SQL, CLEAN_TABLES_SQL, CONSOLIDATED_SQL, REPORT_ROWS_SQL,
                          with_ctes)
@@ -44,16 +47,36 @@ _DOC_RENAMES = {
     "total_balance": "TotalBalance", "application_code": "ApplicationCode",
     "running_balance": "RunningBalance", "remaining_invoice_balance": "RemainingInvoiceBalance",
 }
-_DOC_COLUMNS = ["transaction_id", "branch", "customer_code", "owner_type_code", "owner_id",
-                "company_code", "office_code", "transaction_date", "reference_number",
-                "ref_number", "payment_due_date", "application_id", "application_code",
-                "debit_reason_code", "line_description", "amount_debit", "current_balance",
-                "total_balance"]
+# Columns that tell where a report row comes from.
+ROW_KEY = ["transaction_id", "branch", "owner_type_code", "owner_id"]
+# What the report reads of a document to describe it.
+_DESCRIBED_BY = {
+    "DaysOverdue": ["payment_due_date"],
+    "Description": ["application_id", "application_code", "debit_reason_code", "line_description"],
+    "ApplicationDescription": ["application_code"],
+}
+
+
+def _document_columns(columns: Collection[str]) -> list[str]:
+    """Document columns that the wanted report columns need beyond those the settlement reads."""
+    wanted = {c for c, name in _DOC_RENAMES.items() if name in columns}
+    wanted.update(c for name, needs in _DESCRIBED_BY.items() if name in columns for c in needs)
+    return [c for c in SCHEMAS["account_transactions"].names
+            if c in wanted and c not in DOCUMENT_COLUMNS]
 
 
-def open_items(t: ErpTables, mode: str = LITERAL) -> DataFrame:
-    """Open document rows with running and remaining balances, before enrichment."""
-    rows = consolidated_of(t, mode).select(*_DOC_COLUMNS).where(F.col("total_balance") > 0)
+def open_items(t: ErpTables, mode: str = LITERAL,
+               columns: Collection[str] = REPORT_COLUMNS) -> DataFrame:
+    """Open document rows with running and remaining balances, before enrichment.
+
+    Of the documents only what the wanted report ``columns`` need is read.
+    """
+    more = _document_columns(columns)
+    docs = narrow_documents(t, *more)
+    rows = (consolidated_of(t, mode, docs)
+            .select(*ROW_KEY, "customer_code", "transaction_date", "reference_number",
+                    "current_balance", "total_balance", *more)
+            .where(F.col("total_balance") > 0))
     if mode == RECONCILED:
         rows = rows.where(F.col("current_balance") > 0)
         levels = report_order(unique_by="transaction_id")
@@ -63,32 +86,44 @@ def open_items(t: ErpTables, mode: str = LITERAL) -> DataFrame:
 
 
 def enrich_open_items(t: ErpTables, items: DataFrame,
-                      report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
-    """Add descriptions and owner profile columns; keeps ``transaction_id``, ``branch`` and the
-    owner key next to the 45 report columns."""
-    profile = account_profile(t.master, t.descriptions, t.addresses, t.defaults, t.attributes,
-                              t.assignments, t.labels)
-    profile = profile.withColumnsRenamed(
-        {"account_type_code": "owner_type_code", "account_id": "owner_id"})
-    described = with_descriptions(items, t.headers, t.labels)
-    full = (described.join(profile, ["owner_type_code", "owner_id"], "left")
-            .withColumn("DaysOverdue", days_overdue("payment_due_date", report_date))
-            .withColumnsRenamed(_DOC_RENAMES))
-    return full.select("transaction_id", "branch", "owner_type_code", "owner_id",
-                       *REPORT_COLUMNS)
+                      report_date: dt.date | str = DEFAULT_REPORT_DATE, lang: str = REPORT_LANG,
+                      columns: Collection[str] = REPORT_COLUMNS) -> DataFrame:
+    """Add the wanted description and owner profile columns; keeps ``transaction_id``, ``branch``
+    and the owner key next to them."""
+    full = items
+    if "Description" in columns:
+        full = with_descriptions(full, t.headers, t.labels, lang)
+    elif "ApplicationDescription" in columns:
+        full = with_source(full, t.labels, lang)
+    if set(PROFILE_COLUMNS) & set(columns):
+        profile = account_profile(t.master, t.descriptions, t.addresses, t.defaults, t.attributes,
+                                  t.assignments, t.labels, lang, columns)
+        full = full.join(profile.withColumnsRenamed(
+            {"account_type_code": "owner_type_code", "account_id": "owner_id"}),
+            ["owner_type_code", "owner_id"], "left")
+    if "DaysOverdue" in columns:
+        full = full.withColumn("DaysOverdue", days_overdue("payment_due_date", report_date))
+    return full.withColumnsRenamed(_DOC_RENAMES).select(
+        *ROW_KEY, *[c for c in REPORT_COLUMNS if c in columns])
 
 
 def report_rows(t: ErpTables, report_date: dt.date | str = DEFAULT_REPORT_DATE,
-                mode: str = LITERAL) -> DataFrame:
-    """Report rows with their document key (``transaction_id``, ``branch``)."""
-    return enrich_open_items(t, open_items(t, mode), report_date)
+                mode: str = LITERAL, lang: str = REPORT_LANG,
+                columns: Collection[str] = REPORT_COLUMNS) -> DataFrame:
+    """Report rows with their document key (``transaction_id``, ``branch``) and owner.
+
+    Only the tables and columns behind the wanted report ``columns`` are read.
+    """
+    return enrich_open_items(t, open_items(t, mode, columns), report_date, lang, columns)
 
 
 def aging_report(spark: SparkSession, location: str,
-                 report_date: dt.date | str = DEFAULT_REPORT_DATE) -> DataFrame:
+                 report_date: dt.date | str = DEFAULT_REPORT_DATE,
+                 lang: str = REPORT_LANG) -> DataFrame:
     """Open items of every customer and linked vendor, 45 columns, exactly as the ERP report
-    computes them: balances looked up by the owner's code, ties sharing one running sum."""
-    return report_rows(load_tables(spark, location), report_date).select(*REPORT_COLUMNS)
+    computes them: balances looked up by the owner's code, ties sharing one running sum. Names and
+    labels are in ``lang``."""
+    return report_rows(load_tables(spark, location), report_date, lang=lang).select(*REPORT_COLUMNS)
 
 
 def aging_report_detail(spark: SparkSession, location: str,
@@ -108,7 +143,6 @@ def aging_report_reconciled(spark: SparkSession, location: str,
         *REPORT_COLUMNS)
 
 
-
 _REPORT_SELECT = """
 SELECT r.transaction_id, r.branch, r.owner_type_code, r.owner_id,
        r.customer_code AS CustomerCode, p.CustomerDescription, r.company_code AS CompanyCode,

@@ -43,8 +43,8 @@ def audit_sample_open_invoices(spark: SparkSession, location: str, size: int = 1
                                seed: int = 2025,
                                report_date: dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
     """A reproducible monetary-unit sample of the report's open items."""
-    rows = report_rows(load_tables(spark, location), report_date).select(
-        "transaction_id", "branch", "CustomerCode", "CustomerDescription", "Address", "CityCode",
-        "ReferenceNumber", "TransactionDate", "PaymentDueDate", "RemainingInvoiceBalance")
+    rows = report_rows(load_tables(spark, location), report_date, columns=[
+        "CustomerCode", "CustomerDescription", "Address", "CityCode", "ReferenceNumber",
+        "TransactionDate", "PaymentDueDate", "RemainingInvoiceBalance"])
     order = [F.col("CustomerCode").asc(), F.col("transaction_id").asc(), F.col("branch").asc()]
     return monetary_unit_sample(rows, "RemainingInvoiceBalance", order, size, seed)

@@ -89,6 +89,12 @@ class ErpTables:
     def ledger(self) -> DataFrame:
         return self.clean("general_ledger")
 
+    @cached_property
+    def postings(self) -> DataFrame:
+        """The ledger without its entry times, which few jobs need."""
+        return self.narrow("general_ledger", "account_type_code", "account_id", "amount_debit",
+                           "amount_credit", "posting_date")
+
     @cached_property
     def payments(self) -> DataFrame:
         return self.clean("payments")
