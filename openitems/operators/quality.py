@@ -53,6 +53,36 @@ def primary_key_violations(df: DataFrame, table: str,
         F.col("rows"), F.col("versions"))
 
 
+class KeyViolation(ValueError):
+    """A table's key has a null part or is shared by different rows."""
+
+
+def require_keys(tables: dict[str, DataFrame]) -> None:
+    """Raise ``KeyViolation``, naming table and key, unless every table's declared key is sound.
+
+    Exact repeats of a row do no harm. Rows are compared by their hashes in one aggregation per table,
+    all in one job, so not even wide tables are shuffled as a whole.
+    """
+    found = []
+    for name, df in tables.items():
+        parts = [_key_part(df, c).alias(f"__k{i}") for i, c in enumerate(KEYS[name])]
+        kcols = [f"__k{i}" for i in range(len(parts))]
+        # Hashing skips nulls, so whether a column is null is hashed as well.
+        whole = [*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]]
+        null = reduce(lambda a, b: a | b, [
+            F.col(k).isNull() for k, c in zip(kcols, KEYS[name])
+            if c not in NULLABLE_KEY_PARTS.get(name, ())])
+        keyed = df.select(*parts, F.xxhash64(*whole).alias("__h"), F.hash(*whole).alias("__g"))
+        found.append(keyed.groupBy(*kcols).agg(
+            ((F.min("__h") != F.max("__h")) | (F.min("__g") != F.max("__g"))).alias("__differ"))
+            .where(null | F.col("__differ"))
+            .select(F.lit(name).alias("table_name"), key_text(*kcols).alias("key_text")))
+    bad = reduce(DataFrame.unionByName, found).limit(5).collect()
+    if bad:
+        raise KeyViolation("null or repeated keys: " + "; ".join(
+            f"{r.table_name} ({', '.join(KEYS[r.table_name])}) = {r.key_text}" for r in bad))
+
+
 @dataclass(frozen=True)
 class Reference:
     """A declared reference from child columns to a parent key."""

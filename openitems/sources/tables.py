@@ -36,6 +36,11 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
 
 
+def conform_types(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of one table, in order and with their declared types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Remove trailing spaces from the code columns of one table, keeping every other value."""
     codes = set(CODE_COLUMNS.get(name, ()))
@@ -136,6 +141,18 @@ class ErpTables:
         return self.clean("account_attributes")
 
 
+class CatalogTables(ErpTables):
+    """The same tables read by name from a schema of the session's catalog."""
+
+    def raw(self, name: str) -> DataFrame:
+        return conform_types(self.spark.table(f"{self.location}.{name}"), name)
+
+
+def catalog_tables(spark: SparkSession, schema: str) -> ErpTables:
+    """Open the ERP tables that the catalog knows as ``schema.<name>``."""
+    return CatalogTables(spark, schema)
+
+
 def load_tables(spark: SparkSession, location: str) -> ErpTables:
     """Open the ERP tables stored under ``location`` (one ``<name>.parquet`` per table)."""
     return ErpTables(spark, location)
