@@ -16,7 +16,7 @@ cluster: a plain ``Window.partitionBy(customer)`` sends all of a customer's docu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,6 +79,33 @@ def in_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint()
 
 
+def running(ranged: DataFrame, partition: Sequence[str], order: Sequence[Column],
+            values: dict[str, str], how: Callable[[str], Column] = F.sum) -> DataFrame:
+    """Add for each of ``values`` (new column: column) its running sum, or maximum with ``F.max``.
+
+    ``ranged`` comes from :func:`in_ranges`, ordered by ``partition`` and ``order``, which must be a
+    total order within a partition. Nulls are skipped; a sum over nulls alone is null.
+    """
+    part = list(partition)
+    within = Window.partitionBy(*part, "__range").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*part).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[how(v).over(within).alias(name) for name, v in values.items()])
+    carried = (ranged.groupBy(*part, "__range").agg(*[how(v).alias(name) for name, v in values.items()])
+               .select(*part, "__range", F.count(F.lit(1)).over(earlier).alias("__earlier"),
+                       *[how(name).over(earlier).alias(f"__c_{name}") for name in values])
+               .where(F.col("__earlier") > 0).drop("__earlier"))
+    # Only partitions that lie across a cut carry anything, so this is one row per range at most, a
+    # number fixed by the partition count: safe to broadcast.
+    joined = null_safe_join(local, F.broadcast(carried), [*part, "__range"], "left")
+
+    def combined(name: str) -> Column:
+        own, before = F.col(name), F.col(f"__c_{name}")
+        return F.greatest(own, before) if how is F.max else F.coalesce(own + before, own, before)
+
+    return joined.select(*[c for c in ranged.columns], *[combined(name).alias(name) for name in values])
+
+
 def running_sum(df: DataFrame, partition: Sequence[str], levels: Sequence[Level],
                 value: str, out: str = "running_balance") -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same partition that sort at or before
@@ -98,24 +125,10 @@ def running_sum(df: DataFrame, partition: Sequence[str], levels: Sequence[Level]
     keys = [f"__k{i}" for i in range(len(levels))]
     order = [Level(k, descending=lv.descending).order() for k, lv in zip(keys, levels)]
 
-    places = keyed.groupBy(*part, *keys).agg(
-        F.sum(value).cast(TOTAL).alias("__s"), F.count(value).alias("__n"))
-    ranged = in_ranges(places, [*part, *order])
-
-    within = Window.partitionBy(*part, "__range").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = ranged.select(*part, *keys, "__range", F.sum("__s").over(within).alias("__s"),
-                          F.sum("__n").over(within).alias("__n"))
-    earlier = Window.partitionBy(*part).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (ranged.groupBy(*part, "__range").agg(F.sum("__s").alias("__s"), F.sum("__n").alias("__n"))
-               .select(*part, "__range", F.sum("__s").over(earlier).alias("__cs"),
-                       F.sum("__n").over(earlier).alias("__cn"))
-               .where(F.col("__cn").isNotNull()))
-    total = F.coalesce("__s", F.lit(0)) + F.coalesce("__cs", F.lit(0))
-    # At most one row per range, a number fixed by the partition count: safe to broadcast.
-    sums = null_safe_join(local, F.broadcast(carried), [*part, "__range"], "left").select(
-        *part, *keys, F.when(F.col("__n") + F.coalesce("__cn", F.lit(0)) > 0, total.cast(TOTAL)).alias(out))
-    return null_safe_join(keyed, sums, part + keys).select(*df.columns, out)
+    places = keyed.groupBy(*part, *keys).agg(F.sum(value).cast(TOTAL).alias("__s"))
+    sums = running(in_ranges(places, [*part, *order]), part, order, {"__sum": "__s"})
+    return null_safe_join(keyed, sums.select(*part, *keys, F.col("__sum").cast(TOTAL).alias(out)),
+                          part + keys).select(*df.columns, out)
 
 
 def report_order(reference: str = "reference_number", date: str = "transaction_date",

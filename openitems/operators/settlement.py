@@ -1,47 +1,52 @@
-"""Which payment settled which invoice, oldest first, per account.
-
-Invoices and payments of an account are laid end to end on one money axis, each in its own order;
-an invoice and a payment are paired where their intervals overlap.
-
-Both axes come from the skew-safe ``running_sum``. Pairing is a binned range join: each account's
-axis (up to the smaller of its two totals) is cut into buckets of a width chosen per account,
-``ceil(axis / intervals)`` cents, so the buckets are about as many as the intervals. Each interval
-is copied into the buckets it spans, which at most doubles the rows, and the equi-join on
-(account, bucket) only compares intervals that share a bucket. A pair is kept in the one bucket
-that holds the start of its overlap, so no pair is counted twice. Everything is whole cents in
-64-bit integers, so bucket arithmetic is exact.
+"""Which payment settled which invoice, per account: oldest first, or equal amounts first.
+
+Oldest first, the invoices and the payments of an account are laid end to end on one money axis, each in
+its own order, and an invoice and a payment are paired where their intervals overlap. The ends of all
+intervals, merged into one sorted list, cut the axis into pieces that belong to one invoice and one payment
+each: those after as many invoices and payments as end before the piece. Two running counts therefore name
+every pair, and there are never more pieces than intervals, however uneven the amounts.
+
+All running sums and counts are taken over ranges (``operators/fifo``), so no account has to fit into one
+task. Everything is whole cents in 64-bit integers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from ..sources.schema import TOTAL
-from .fifo import Level, running_sum
+from .fifo import in_ranges, running
 
 ACCOUNT = ["account_type_code", "account_id"]
 
 
-def invoice_order() -> list[Level]:
-    """Oldest first: date, then reference, then transaction ID, nulls last."""
-    return [Level("transaction_date"), Level("reference_number"), Level("transaction_id")]
+def _cents(c: str) -> Column:
+    return (F.col(c) * F.lit(100)).cast("long")
 
 
-def payment_order() -> list[Level]:
-    """Oldest first: payment date, nulls last, then payment ID."""
-    return [Level("payment_date"), Level("payment_id")]
+def invoices_of(docs: DataFrame) -> DataFrame:
+    """Documents with a positive amount and a known account."""
+    return docs.where(F.col("current_balance") > 0).dropna(subset=ACCOUNT).select(
+        *ACCOUNT, "transaction_id", "transaction_date", "reference_number", "payment_due_date",
+        "current_balance")
 
 
-def _cents(c: str) -> F.Column:
-    return (F.col(c) * F.lit(100)).cast("long")
+def receipts_of(payments: DataFrame) -> DataFrame:
+    """Payments with a positive amount and a known account."""
+    return payments.where(F.col("amount") > 0).dropna(subset=ACCOUNT).select(
+        *ACCOUNT, "payment_id", "payment_date", "amount")
 
 
-def _intervals(rows: DataFrame, amount: str, levels: list[Level], prefix: str) -> DataFrame:
-    ran = running_sum(rows, ACCOUNT, levels, amount, out="__end")
-    return (ran.withColumn(f"{prefix}_end", _cents("__end"))
-            .withColumn(f"{prefix}_start", F.col(f"{prefix}_end") - _cents(amount))
-            .drop("__end"))
+def _laid_out(rows: DataFrame, amount: str, order: list[str], prefix: str) -> DataFrame:
+    """Number the rows of each account in order and place them end to end, all in cents."""
+    by = [F.col(c).asc_nulls_last() for c in order]
+    ranged = in_ranges(rows.withColumn("__cents", _cents(amount)).withColumn("__one", F.lit(1)),
+                       [*ACCOUNT, *by])
+    laid = running(ranged, ACCOUNT, by, {f"{prefix}_end": "__cents", f"{prefix}_no": "__one"})
+    return laid.withColumn(f"{prefix}_start", F.col(f"{prefix}_end") - F.col("__cents")).drop(
+        "__cents", "__one", "__range")
 
 
 def match_payments(docs: DataFrame, payments: DataFrame) -> DataFrame:
@@ -51,41 +56,63 @@ def match_payments(docs: DataFrame, payments: DataFrame) -> DataFrame:
     positive amount; payments are rows with a positive amount; rows without account type or ID
     take no part.
     """
-    inv = (docs.where(F.col("current_balance") > 0)
-           .dropna(subset=ACCOUNT)
-           .select(*ACCOUNT, "transaction_id", "transaction_date", "reference_number",
-                   "payment_due_date", "current_balance"))
-    pay = (payments.where(F.col("amount") > 0).dropna(subset=ACCOUNT)
-           .select(*ACCOUNT, "payment_id", "payment_date", "amount"))
-    inv = _intervals(inv, "current_balance", invoice_order(), "i")
-    pay = _intervals(pay, "amount", payment_order(), "p")
-
-    # Per account: the shared axis length and the bucket width, in cents.
-    def sizes(df: DataFrame, end: str, n: str, total: str) -> DataFrame:
-        return df.groupBy(*ACCOUNT).agg(F.max(end).alias(total), F.count(F.lit(1)).alias(n))
-
-    axis = (sizes(inv, "i_end", "__ni", "__ti").join(sizes(pay, "p_end", "__np", "__tp"), ACCOUNT)
-            .withColumn("__axis", F.least("__ti", "__tp"))
-            .where(F.col("__axis") > 0)
-            .withColumn("__width", F.greatest(
-                F.lit(1).cast("long"),
-                F.ceil(F.col("__axis") / (F.col("__ni") + F.col("__np"))).cast("long")))
-            .select(*ACCOUNT, "__axis", "__width"))
-
-    def binned(df: DataFrame, start: str, end: str) -> DataFrame:
-        on_axis = df.join(axis, ACCOUNT).where(F.col(start) < F.col("__axis"))
-        last = F.least(F.col(end), F.col("__axis")) - 1
-        first_bin = F.floor(F.col(start) / F.col("__width"))
-        last_bin = F.floor(last / F.col("__width"))
-        return on_axis.withColumn("__bin", F.explode(F.sequence(first_bin, last_bin)))
-
-    ib = binned(inv, "i_start", "i_end")
-    pb = binned(pay, "p_start", "p_end").select(*ACCOUNT, "__bin", "payment_id", "payment_date",
-                                                "p_start", "p_end")
-    pairs = ib.join(pb, [*ACCOUNT, "__bin"])
-    lo = F.greatest("i_start", "p_start")
-    hi = F.least("i_end", "p_end")
-    pairs = pairs.where((lo < hi) & (F.floor(lo / F.col("__width")) == F.col("__bin")))
+    inv = _laid_out(invoices_of(docs), "current_balance",
+                    ["transaction_date", "reference_number", "transaction_id"], "i")
+    pay = _laid_out(receipts_of(payments), "amount", ["payment_date", "payment_id"], "p")
+    one, none = F.lit(1), F.lit(0)
+    ends = (inv.select(*ACCOUNT, F.col("i_end").alias("__at"), one.alias("__i"), none.alias("__p"))
+            .unionByName(pay.select(*ACCOUNT, F.col("p_end").alias("__at"), none.alias("__i"), one.alias("__p")))
+            .groupBy(*ACCOUNT, "__at").agg(F.max("__i").alias("__i"), F.max("__p").alias("__p")))
+    counted = running(in_ranges(ends, [*ACCOUNT, "__at"]), ACCOUNT, [F.col("__at")],
+                      {"__ni": "__i", "__np": "__p"})
+    # The piece that ends here belongs to the intervals that end here or later.
+    pieces = counted.select(*ACCOUNT, (F.col("__ni") + 1 - F.col("__i")).alias("i_no"),
+                            (F.col("__np") + 1 - F.col("__p")).alias("p_no"))
+    pairs = pieces.join(inv, [*ACCOUNT, "i_no"]).join(pay, [*ACCOUNT, "p_no"])
+    applied = F.least("i_end", "p_end") - F.greatest("i_start", "p_start")
     return pairs.select(*ACCOUNT, "transaction_id", "payment_id",
-                        ((hi - lo).cast(TOTAL) / F.lit(100)).cast(TOTAL).alias("applied_amount"),
+                        (applied.cast(TOTAL) / F.lit(100)).cast(TOTAL).alias("applied_amount"),
                         "transaction_date", "payment_due_date", "payment_date")
+
+
+def match_equal_amounts(docs: DataFrame, payments: DataFrame) -> DataFrame:
+    """Pairs of a payment and the invoice it probably was meant for: one of exactly its amount.
+
+    Payments are taken by date. Each settles the oldest invoice of its account and amount that is not
+    younger than the payment and not settled yet. Rows without a date take no part.
+
+    That is a queue for each account and amount. Along the dates, invoices first, let ``balance`` be the
+    payments so far less the invoices so far: a payment that lifts it to a new high above zero has come
+    before its invoice and finds none. So the high counts the payments that found none, and the n-th
+    payment that finds an invoice settles the n-th invoice.
+    """
+    queue = [*ACCOUNT, "amount"]
+    inv = invoices_of(docs).where(F.col("transaction_date").isNotNull()).select(
+        *ACCOUNT, F.col("current_balance").alias("amount"), F.col("transaction_date").alias("__date"),
+        F.lit(0).alias("__p"), "reference_number", F.col("transaction_id").alias("__id"))
+    pay = receipts_of(payments).where(F.col("payment_date").isNotNull()).select(
+        *ACCOUNT, "amount", F.col("payment_date").alias("__date"), F.lit(1).alias("__p"),
+        F.lit(None).cast("string").alias("reference_number"), F.col("payment_id").alias("__id"))
+    order = [F.col("__date"), F.col("__p"), F.col("reference_number").asc_nulls_last(), F.col("__id")]
+    events = in_ranges(inv.unionByName(pay).withColumn("__i", 1 - F.col("__p")), [*queue, *order])
+    counted = running(events, queue, order, {"__ni": "__i", "__np": "__p"}).withColumn(
+        "__balance", F.greatest(F.col("__np") - F.col("__ni"), F.lit(0)))
+    highs = running(counted, queue, order, {"__high": "__balance"}, F.max)
+    found = highs.where(F.col("__p") == 1).select(
+        *queue, (F.col("__np") - F.col("__high")).alias("__n"), "__high", F.col("__id").alias("payment_id"))
+    # Payments that found none repeat the number of the last that did, with a higher count of misses.
+    found = found.groupBy(*queue, "__n").agg(F.min_by("payment_id", "__high").alias("payment_id"))
+    taken = highs.where(F.col("__p") == 0).select(*queue, F.col("__ni").alias("__n"),
+                                                  F.col("__id").alias("transaction_id"))
+    return found.join(taken, [*queue, "__n"]).select(
+        *ACCOUNT, "transaction_id", "payment_id", F.col("amount").cast(TOTAL).alias("applied_amount"))
+
+
+def apply_cash(docs: DataFrame, payments: DataFrame) -> DataFrame:
+    """Settle invoices of equal amount first, and what is left oldest first; ``rule`` tells which."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    exact = match_equal_amounts(docs, payments).checkpoint()
+    rest = match_payments(docs.join(exact.select("transaction_id"), "transaction_id", "left_anti"),
+                          payments.join(exact.select("payment_id"), "payment_id", "left_anti"))
+    return exact.withColumn("rule", F.lit("exact")).unionByName(
+        rest.select(*exact.columns, F.lit("oldest_first").alias("rule")))

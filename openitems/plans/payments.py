@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import DEFAULT_REPORT_DATE, as_date, month_start, sum_money
 from ..operators.balances import customer_balances as _balances
-from ..operators.settlement import ACCOUNT, match_payments as _match
+from ..operators.settlement import ACCOUNT, apply_cash, match_payments as _match
 from ..sources.schema import CUSTOMER, TOTAL
 from ..sources.tables import ErpTables, load_tables
 from .core import narrow_documents
@@ -29,6 +29,17 @@ def match_payments(spark: SparkSession, location: str) -> DataFrame:
     return pairs_of(load_tables(spark, location))
 
 
+def cash_application(spark: SparkSession, location: str) -> DataFrame:
+    """Each payment applied to an invoice of exactly its amount, and what is left oldest first.
+
+    A customer who pays an invoice out of turn usually pays exactly its amount, so this comes closer
+    to what was meant than settling strictly by age.
+    """
+    t = load_tables(spark, location)
+    return apply_cash(narrow_documents(t, "payment_due_date"), t.payments).select(
+        "account_type_code", "account_id", "transaction_id", "payment_id", "applied_amount", "rule")
+
+
 def _round_days(num: F.Column, den: F.Column) -> F.Column:
     """Weighted mean of whole days, rounded half away from zero; null when the weight is 0."""
     # The quotient of decimals is itself rounded, so whole days and remainder are taken apart first.
