@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from openitems.plans import asof
 from comparison import assert_same_rows, duck_rows
+from erp_builder import D, doc, ledger, master, write_location
 
 CASES = [
     (asof.aging_as_of, asof.AGING_AS_OF_SQL),
+    (asof.restated_month_ends, asof.RESTATED_MONTH_ENDS_SQL),
     (asof.aging_snapshot_diff, asof.AGING_SNAPSHOT_DIFF_SQL),
     (asof.aging_trend_by_month, asof.AGING_TREND_BY_MONTH_SQL),
     (asof.document_salesperson_asof, asof.DOCUMENT_SALESPERSON_ASOF_SQL),
@@ -22,3 +26,19 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     location = request.getfixturevalue(which)
     assert_same_rows(job(spark, location), duck_rows(location, sql))
 
+
+
+def test_later_entries_never_change_what_was_known(spark):
+    evening = D(2025, 6, 30)
+    known = {"account_transactions": [doc(1, "C1", 100, due=D(2025, 6, 10))],
+             "general_ledger": [ledger(1, "C1", debit=100)], "account_master": [master("C1")]}
+    later = {"entered_at": dt.datetime(2025, 7, 1)}
+    restated = known | {
+        "account_transactions": [*known["account_transactions"], doc(2, "C1", 40, **later),
+                                 doc(3, "C1", 7, entered_at=dt.datetime(2025, 6, 30, 23, 59))],
+        "general_ledger": [*known["general_ledger"], ledger(2, "C1", debit=40) | later]}
+    rows = lambda tables: [tuple(r)[2:] for r in asof.restated_month_ends(
+        spark, write_location(spark, **tables), [evening, evening]).collect()]
+    assert rows(known) == [(100, 100, 100, 100, 0)]
+    # 140 are owed now: 47 of newer documents, 93 of the overdue one; then 7 and 93.
+    assert rows(restated) == [(100, 140, 93, 93, 40)]
