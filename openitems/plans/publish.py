@@ -13,12 +13,13 @@ from ..functions.columns import DEFAULT_REPORT_DATE
 from ..operators.quality import require_keys
 from ..session import ensure_checkpoint_dir
 from ..sources.curated import run_folder
-from ..sources.published import publish
+from ..sources.published import publish, read_published
 from ..sources.schema import TABLES
 from ..sources.tables import ErpTables, load_tables
 from .report import REPORT_COLUMNS, enrich_open_items, open_items, report_ctes
 
 LANGUAGES = ("TR", "EN")
+REPORT = "aging_report"
 
 
 def report_in_languages(t: ErpTables, report_date: dt.date | str = DEFAULT_REPORT_DATE,
@@ -41,7 +42,8 @@ def publish_report(t: ErpTables, folder: str, report_date: dt.date | str = DEFAU
     Then ``KeyViolation`` names the table and key, and readers keep the earlier report.
     """
     require_keys({name: t.raw(name) for name in TABLES if name != "payments"})
-    return publish(report_in_languages(t, report_date, languages), folder)
+    publish(t.spark, folder, {REPORT: report_in_languages(t, report_date, languages)})
+    return read_published(t.spark, folder, REPORT)
 
 
 def publish_aging_report(spark: SparkSession, location: str,

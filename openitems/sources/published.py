@@ -1,4 +1,4 @@
-"""Tables that are replaced as a whole while others read them.
+"""Tables that are replaced as a whole, and together, while others read them.
 
 Each publication is written to a folder of its own and counts once it has succeeded completely: then an
 empty marker file with its number and name appears in ``published``. Creating one file either happens or
@@ -10,6 +10,7 @@ folders under ``versions`` when nobody does.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,20 +29,26 @@ def published_version(spark: SparkSession, folder: str) -> str | None:
     return max((f.getPath().getName() for f in fs.listStatus(markers)), default=None)
 
 
-def publish(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as the new version of the table in ``folder`` and return what readers now see."""
-    spark, name = df.sparkSession, uuid.uuid4().hex
-    df.write.parquet(f"{folder}/versions/{name}")
+def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
+            check: Callable[[dict[str, DataFrame]], None] | None = None) -> None:
+    """Write ``tables`` as the new version of those in ``folder``.
+
+    ``check`` gets them as written, and may raise an exception to keep the earlier version.
+    """
+    name = uuid.uuid4().hex
+    for table, df in tables.items():
+        df.write.parquet(f"{folder}/versions/{name}/{table}")
+    if check is not None:
+        check({table: spark.read.parquet(f"{folder}/versions/{name}/{table}") for table in tables})
     before = published_version(spark, folder)
     number = int(before.split("-")[0]) + 1 if before else 1
     fs, marker = _hadoop(spark, f"{folder}/published/{number:012d}-{name}")
     fs.createNewFile(marker)
-    return read_published(spark, folder)
 
 
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The table in ``folder`` as last published."""
+def read_published(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One of the tables in ``folder`` as last published."""
     version = published_version(spark, folder)
     if version is None:
         raise FileNotFoundError(f"nothing has been published in {folder}")
-    return spark.read.parquet(f"{folder}/versions/{version.split('-')[1]}")
+    return spark.read.parquet(f"{folder}/versions/{version.split('-')[1]}/{table}")

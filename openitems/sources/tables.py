@@ -66,6 +66,12 @@ class ErpTables:
             self._cache[key] = read_table(self.spark, self.location, name)
         return self._cache[key]
 
+    def replacing(self, name: str, rows: DataFrame) -> ErpTables:
+        """The same tables with ``rows`` in place of one of them."""
+        other = type(self)(self.spark, self.location)
+        other._cache["raw", name] = conform_types(rows, name)
+        return other
+
     def conformed(self, name: str) -> DataFrame:
         key = ("conformed", name)
         if key not in self._cache:
@@ -145,7 +151,10 @@ class CatalogTables(ErpTables):
     """The same tables read by name from a schema of the session's catalog."""
 
     def raw(self, name: str) -> DataFrame:
-        return conform_types(self.spark.table(f"{self.location}.{name}"), name)
+        key = ("raw", name)
+        if key not in self._cache:
+            self._cache[key] = conform_types(self.spark.table(f"{self.location}.{name}"), name)
+        return self._cache[key]
 
 
 def catalog_tables(spark: SparkSession, schema: str) -> ErpTables:

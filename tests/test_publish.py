@@ -31,10 +31,10 @@ def _open(df):
 def test_readers_keep_the_earlier_report_until_the_new_one_is_complete(spark, tmp_path):
     folder = str(tmp_path / "report")
     with pytest.raises(FileNotFoundError):
-        published.read_published(spark, folder)
+        published.read_published(spark, folder, publish.REPORT)
     first = _open(publish.publish_report(load_tables(spark, _tables(spark)), folder, languages=["EN", "TR", "EN"]))
     assert first == [("EN", 100, 70), ("TR", 100, 70)]
-    reader = published.read_published(spark, folder)
+    reader = published.read_published(spark, folder, publish.REPORT)
     for broken, named in [
             ({"account_master": [master("C1"), master("C1 ", payment_term=5)]}, r"account_master .*3\|C1"),
             ({"general_ledger": [ledger(None, "C1", debit=70)]}, r"general_ledger \(ledger_id\) = NULL"),
@@ -43,10 +43,10 @@ def test_readers_keep_the_earlier_report_until_the_new_one_is_complete(spark, tm
             publish.publish_report(load_tables(spark, _tables(spark, **broken)), folder)
     # What a writer leaves that stopped before the end.
     spark.range(3).write.parquet(f"{folder}/versions/stopped")
-    assert _open(published.read_published(spark, folder)) == first
+    assert _open(published.read_published(spark, folder, publish.REPORT)) == first
     again = _open(publish.publish_report(load_tables(spark, _tables(spark, amount=50)), folder))
     assert again == [("EN", 50, 50), ("TR", 50, 50)]
-    assert _open(published.read_published(spark, folder)) == again and _open(reader) == first
+    assert _open(published.read_published(spark, folder, publish.REPORT)) == again and _open(reader) == first
 
 
 def test_tables_by_name(spark):
