@@ -114,14 +114,12 @@ def running_sum(df: DataFrame, partition: Sequence[str], levels: Sequence[Level]
     Nulls in ``value`` are skipped; the sum is null when no non-null value is in the frame, as a SQL
     window sum is. Make the last level unique (e.g. an ID) to get one sum per row.
 
-    The sums of the ranges are computed at once and kept in the shared folder, since a repeated
-    range partitioning may cut elsewhere; the rows themselves are read lazily, as usual.
+    The rows are written to the shared folder first: they are read twice, for the sums and to receive
+    them, and what they come from is dearer than a copy.
     """
     part = list(partition)
-    # The rows are read twice (the aggregation and the final join) with different columns.
-    # They are recomputed rather than persisted: a persisted copy would outlive the job (and pile up
-    # in streams, one per micro-batch), and measured, recomputing is cheaper than materialising.
-    keyed = df.select("*", *[lv.column().alias(f"__k{i}") for i, lv in enumerate(levels)])
+    ensure_checkpoint_dir(df.sparkSession)
+    keyed = df.select("*", *[lv.column().alias(f"__k{i}") for i, lv in enumerate(levels)]).checkpoint()
     keys = [f"__k{i}" for i in range(len(levels))]
     order = [Level(k, descending=lv.descending).order() for k, lv in zip(keys, levels)]
 
