@@ -42,3 +42,26 @@ def test_later_entries_never_change_what_was_known(spark):
     assert rows(known) == [(100, 100, 100, 100, 0)]
     # 140 are owed now: 47 of newer documents, 93 of the overdue one; then 7 and 93.
     assert rows(restated) == [(100, 140, 93, 93, 40)]
+
+
+def test_periods_left_out_hold_no_open_item(spark):
+    """Credits bring a used-up balance back, and two owners with unlike balances share one order."""
+    docs = [(1, "C1", 500, D(2025, 1, 10)), (2, "C1", 90, D(2025, 2, 10)), (3, "C1", -80, D(2025, 2, 5)),
+            (4, "C1", 60, D(2025, 3, 10)), (5, "V1", 30, D(2025, 2, 20)), (6, "C1", 9, D(2025, 4, 1))]
+    location = write_location(
+        spark, account_transactions=[doc(i, owner, amount, date, type_code=3 if owner == "C1" else 1)
+                                     for i, owner, amount, date in docs],
+        general_ledger=[ledger(1, "C1", debit=100), ledger(2, "V1", debit=1000)],
+        account_master=[master("C1"), master("V1", type_code=1)],
+        account_relations=[{"vendor_type_code": 1, "vendor_code": "V1", "account_id": "C1"}])
+    dates = [D(2025, 1, 31), D(2025, 2, 28), D(2025, 3, 31), D(2026, 1, 1)]
+    want = set()
+    for day in dates:
+        running = 0
+        for i, owner, amount, date in sorted(docs, key=lambda d: d[3], reverse=True):
+            if date <= day:
+                running += amount
+                if running - amount < {"C1": 100, "V1": 1000}[owner]:
+                    want.add((day, i, running))
+    got = asof.aging_as_of(spark, location, dates).select("as_of_date", "transaction_id", "running_balance")
+    assert {tuple(r) for r in got.collect()} == want
