@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..operators.balances import vendor_links
 from ..sources.schema import CUSTOMER, SCHEMAS, TOTAL, VENDOR
@@ -98,6 +98,23 @@ def late_documents_stream(spark: SparkSession, documents: DataFrame, root: str,
     return _run(documents, handle, f"{root}/checkpoint", trigger_once), store
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start_with_state_on_disk(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a stream whose state lives on the executors' disks instead of in their memory.
+
+    A stream takes its settings from the session as it starts, so the session gets its own back.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 BALANCE_COLUMNS = ["customer_code", "amount_debit", "amount_credit", "total_balance"]
 
 
@@ -106,7 +123,7 @@ def customer_balances_stream(spark: SparkSession, ledger: DataFrame, relations:
     """Maintain customer balances with Spark's own streaming state.
 
     A ledger row counts once, however late it or a copy of it arrives, so the state remembers every
-    ledger ID. Each row is then re-keyed to the customers it counts for (its own code, or every
+    ledger ID, on disk. Each row is then re-keyed to the customers it counts for (its own code, or every
     customer a vendor is linked to) through one stream–static join, and summed in the streaming
     aggregation's state store. Every batch writes a new version of the full balance table beside the
     one before, so readers always find a complete one.
@@ -135,7 +152,7 @@ def customer_balances_stream(spark: SparkSession, ledger: DataFrame, relations:
     writer = (sums.writeStream.outputMode("complete").foreachBatch(handle)
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
+    return _start_with_state_on_disk(writer, spark)
 
 
 def read_balances(spark: SparkSession, root: str) -> DataFrame:

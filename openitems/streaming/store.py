@@ -4,9 +4,9 @@
   overwrites only that batch's partition, so replaying a batch after a failure writes the same
   files again instead of adding copies; readers can ask for the rows of earlier batches only.
 * ``BucketedTable`` is a derived table partitioned by a hash bucket of its key. Replacing the rows
-  of some keys rewrites only the buckets holding them (dynamic partition overwrite); other buckets
-  are never touched. Every rewritten bucket keeps one marker row, so a bucket whose keys all
-  disappear is still rewritten (to empty) rather than left stale.
+  of some keys writes new files for the buckets holding them beside the old ones; a list of each bucket's
+  current files is then published as a whole. Readers find the table before or after a replacement,
+  never a mix, also when the writer stops half-way. Replaced files stay for readers that still use them.
 
 The bucket count is fixed per store, so the bucket list of a batch is bounded and safe to
 broadcast.
@@ -14,6 +14,7 @@ broadcast.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ensure_checkpoint_dir
+from ..sources.published import publish, published_version, read_published
 
 DEFAULT_BUCKETS = 64
 
@@ -74,34 +76,40 @@ class BucketedTable:
         self.schema = schema
         self.key = list(key)
 
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields)
-                            + [T.StructField("__marker", T.BooleanType()),
-                               T.StructField("bucket", T.IntegerType())])
-
-    def _stored(self) -> DataFrame:
-        if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+    def _current(self) -> dict[int, str]:
+        """The folder that holds each bucket's current rows; at most one entry per bucket."""
+        if published_version(self.spark, self.path) is None:
+            return {}
+        return {r["bucket"]: r["folder"] for r in read_published(self.spark, self.path, "buckets").collect()}
+
+    def _rows(self, current: dict[int, str]) -> DataFrame:
+        """Rows of the given buckets, each from its folder."""
+        schema = T.StructType(list(self.schema.fields) + [T.StructField("folder", T.StringType()),
+                                                          T.StructField("bucket", T.IntegerType())])
+        if not current:
+            return self.spark.createDataFrame([], schema).drop("folder")
+        folders = [f"{self.path}/rows/folder={folder}" for folder in sorted(set(current.values()))]
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows").parquet(*folders)
+        wanted = [f"{folder}/{bucket}" for bucket, folder in current.items()]
+        return rows.where(F.concat_ws("/", "folder", "bucket").isin(wanted)).drop("folder")
 
     def read(self) -> DataFrame:
-        return self._stored().where(~F.col("__marker")).select(*self.schema.fieldNames())
+        return self._rows(self._current()).select(*self.schema.fieldNames())
 
     def replace(self, fresh: DataFrame, affected: DataFrame) -> None:
         """Replace the rows of the keys in ``affected`` (key columns and ``bucket``) by ``fresh``
-        (table columns and ``bucket``)."""
+        (table columns and ``bucket``). Without affected keys the table stays as it is."""
         ensure_checkpoint_dir(self.spark)
-        buckets = F.broadcast(affected.select("bucket").distinct())
-        keys = affected.select(*self.key).distinct()
-        stored = self._stored().join(buckets, "bucket", "left_semi")
-        kept = (stored.where(~F.col("__marker"))
-                .join(keys, self.key, "left_anti"))
-        markers = buckets.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-            F.lit(True).alias("__marker"), "bucket")
-        new = fresh.select(*self.schema.fieldNames(), F.lit(False).alias("__marker"), "bucket")
-        content = (kept.select(*self.schema.fieldNames(), "__marker", "bucket")
-                   .unionByName(new).unionByName(markers)
-                   .checkpoint())
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+        buckets = [r["bucket"] for r in affected.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        current = self._current()
+        kept = (self._rows({b: current[b] for b in buckets if b in current})
+                .join(affected.select(*self.key).distinct(), self.key, "left_anti"))
+        columns = [*self.schema.fieldNames(), "bucket"]
+        folder = uuid.uuid4().hex
+        (kept.select(*columns).unionByName(fresh.select(*columns))
+         .write.partitionBy("bucket").parquet(f"{self.path}/rows/folder={folder}"))
+        current |= dict.fromkeys(buckets, folder)
+        publish(self.spark, self.path, {"buckets": self.spark.createDataFrame(
+            list(current.items()), "bucket int, folder string").coalesce(1)})
