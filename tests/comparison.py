@@ -35,6 +35,8 @@ def _norm(v, places: int = 6):
         return ("n", decimal.Decimal(round(v, places)).quantize(decimal.Decimal(10) ** -places))
     if isinstance(v, int):
         return ("n", decimal.Decimal(v))
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, (dt.date, dt.datetime, str)):

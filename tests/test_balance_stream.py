@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from erp_builder import ledger
 from openitems.sources.schema import SCHEMAS
@@ -32,3 +33,6 @@ def test_row_that_arrives_batches_late_counts_once(spark):
     assert arrive((4, 30)) == total(400)
     # Entered weeks before the newest row; the second is a copy of one counted long ago.
     assert arrive((5, 2), (1, 10)) == total(500)
+    # Only the store on disk writes these files.
+    state = [f.suffix for f in Path(root, "checkpoint", "state").rglob("*")]
+    assert ".zip" in state or ".changelog" in state
