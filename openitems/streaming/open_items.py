@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import DEFAULT_REPORT_DATE, days_overdue
 from ..operators.balances import balance_totals, ledger_rows
-from ..operators.documents import consolidated_documents
+from ..operators.documents import owned_documents
 from ..operators.fifo import fifo_allocate
 from ..sources.schema import MONEY, TOTAL
 from ..sources.tables import conform
@@ -98,8 +98,7 @@ class OpenItemsStore:
 
         docs = (conform(documents, "account_transactions").dropDuplicates(["transaction_id"])
                 .join(seen_docs.select("transaction_id").distinct(), "transaction_id", "left_anti"))
-        empty = self.spark.createDataFrame([], "customer_code string, total_balance decimal(38,2)")
-        new_rows = (consolidated_documents(docs, self.master, self.relations, empty)
+        new_rows = (owned_documents(docs, self.master, self.relations)
                     .withColumn("bucket", self._bucket("customer_code"))
                     .select(*_DOC_LOG.fieldNames()))
         if self.kind == CUSTOMER_INVOICES:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 
@@ -65,3 +67,22 @@ def test_periods_left_out_hold_no_open_item(spark):
                     want.add((day, i, running))
     got = asof.aging_as_of(spark, location, dates).select("as_of_date", "transaction_id", "running_balance")
     assert {tuple(r) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("job", [asof.aging_as_of])
+def test_copies_for_each_date_are_not_broadcast(spark, sf_small, monkeypatch, job):
+    """They outgrow the driver's memory long before the files behind them look large."""
+    plans = io.StringIO()
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def explained(df):
+        with contextlib.redirect_stdout(plans):
+            df.explain()
+        return df
+
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: checkpoint(explained(df), *args))
+    explained(job(spark, sf_small))
+    joins = [line for line in plans.getvalue().splitlines() if "Join" in line and "as_of_date" in line]
+    # Totals carried from range to range are few, one per range.
+    assert joins and not [line for line in joins if "Broadcast" in line and "__range" not in line]
