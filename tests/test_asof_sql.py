@@ -69,7 +69,8 @@ def test_periods_left_out_hold_no_open_item(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
-@pytest.mark.parametrize("job", [asof.aging_as_of, asof.aging_trend_by_month, collection.bad_debt_provision])
+@pytest.mark.parametrize("job", [asof.aging_as_of, asof.aging_trend_by_month, asof.restated_month_ends,
+                                 collection.bad_debt_provision])
 def test_copies_for_each_date_are_not_broadcast(spark, sf_small, monkeypatch, job):
     """They outgrow the driver's memory long before the files behind them look large."""
     plans = io.StringIO()
