@@ -3,7 +3,9 @@
 Features come only from data dated before each model's cut-off (documents by date, payments by
 payment date, ledger by posting date) and from master data; labels of the training invoices are
 computed from the same cut data, and invoices whose outcome the cut-off could still hide are left
-out of training. Training and scoring are Spark ML pipelines, distributed like any other job.
+out of training. Training and scoring are Spark ML pipelines, distributed like any other job. What
+they read several times, the matched payments and the rows to learn from, is written once to the shared
+folder instead of being matched anew by every pass.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.settlement import ACCOUNT, match_payments
+from ..session import ensure_checkpoint_dir
 from ..sources.schema import CUSTOMER
 from ..sources.tables import ErpTables, load_tables
 
@@ -101,15 +104,17 @@ def late_payment_risk_model(spark: SparkSession, location: str,
                             scored: tuple[dt.date, dt.date] = RISK_SCORED) -> DataFrame:
     """Probability that an invoice due in the scored window is paid late, learned before it."""
     t = load_tables(spark, location)
+    ensure_checkpoint_dir(spark)
     cut_docs, cut_pays = _cut(t, cutoff)
-    cut_pairs = match_payments(cut_docs, cut_pays)
+    cut_pairs = match_payments(cut_docs, cut_pays).checkpoint()
     cut_invoices = (customer_invoices(t).where(F.col("transaction_date") < F.lit(cutoff))
                     .where(F.col("payment_due_date").isNotNull()))
-    history = history_features(cut_invoices, cut_pairs)
+    history = history_features(cut_invoices, cut_pairs).checkpoint()
     # An invoice's outcome is known at the cut-off only once its grace period has passed.
     known = F.date_add("payment_due_date", LATE_GRACE_DAYS) < F.lit(cutoff)
     train = _assembled(_document_features(
-        late_labels(cut_invoices.where(known), cut_pairs), t.master, history))
+        late_labels(cut_invoices.where(known), cut_pairs), t.master, history)
+    ).select("label", *FEATURES).checkpoint()
     model = Pipeline(stages=[_assembler(), GBTClassifier(
         labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7)]).fit(train)
     todo = (customer_invoices(t)
@@ -133,12 +138,14 @@ def payment_days_model(spark: SparkSession, location: str, cutoff: dt.date = DAY
                        scored: tuple[dt.date, dt.date] = DAYS_SCORED) -> DataFrame:
     """Predicted days to settle for invoices dated in the scored window, learned before it."""
     t = load_tables(spark, location)
+    ensure_checkpoint_dir(spark)
     cut_docs, cut_pays = _cut(t, cutoff)
-    cut_pairs = match_payments(cut_docs, cut_pays)
+    cut_pairs = match_payments(cut_docs, cut_pays).checkpoint()
     cut_invoices = customer_invoices(t).where(F.col("transaction_date") < F.lit(cutoff))
-    history = history_features(cut_invoices, cut_pairs)
+    history = history_features(cut_invoices, cut_pairs).checkpoint()
     train = _assembled(_document_features(settled_invoices(cut_invoices, cut_pairs),
-                                          t.master, history))
+                                          t.master, history)
+                       ).select("target", *FEATURES).checkpoint()
     model = Pipeline(stages=[_assembler(), GBTRegressor(
         labelCol="target", featuresCol="features", lossType="absolute", maxIter=40,
         maxDepth=4, seed=7)]).fit(train)
@@ -165,20 +172,21 @@ def customer_payment_segments(spark: SparkSession, location: str, k: int = 4,
     pairs = match_payments(t.documents, t.payments).where(F.col("account_type_code") == CUSTOMER)
     a = F.col("applied_amount").cast("double")
     days = F.datediff("payment_date", "transaction_date").cast("double")
-    behaviour = pairs.groupBy("account_id").agg(
-        (F.sum(a * days) / F.sum(a)).alias("avg_days_to_pay"),
-        (F.sum(F.when(F.col("payment_date") > F.col("payment_due_date"), a).otherwise(0.0))
-         / F.sum(a)).alias("late_share"))
-    splits = (pairs.groupBy("account_id", "transaction_id").agg(F.count(F.lit(1)).alias("__n"))
-              .groupBy("account_id").agg(F.avg((F.col("__n") > 1).cast("double"))
-                                         .alias("partial_share")))
+    late = F.when(F.col("payment_date") > F.col("payment_due_date"), a).otherwise(0.0)
+    per_invoice = pairs.groupBy("account_id", "transaction_id").agg(
+        F.sum(a).alias("__paid"), F.sum(a * days).alias("__days"),
+        F.sum(late).alias("__late"), F.count(F.lit(1)).alias("__n"))
+    behaviour = per_invoice.groupBy("account_id").agg(
+        (F.sum("__days") / F.sum("__paid")).alias("avg_days_to_pay"),
+        (F.sum("__late") / F.sum("__paid")).alias("late_share"),
+        F.avg((F.col("__n") > 1).cast("double")).alias("partial_share"))
     volume = (customer_invoices(t).groupBy("account_id")
               .agg(F.log1p(F.sum("current_balance").cast("double")).alias("log_invoiced")))
     masters = (t.master.where(F.col("account_type_code") == CUSTOMER)
                .select("account_id", "sales_channel_code").distinct())
-    rows = (volume.join(behaviour, "account_id", "left").join(splits, "account_id", "left")
-            .join(masters, "account_id", "left")
-            .fillna(0.0, subset=SEGMENT_FEATURES))
+    ensure_checkpoint_dir(spark)
+    rows = (volume.join(behaviour, "account_id", "left").join(masters, "account_id", "left")
+            .fillna(0.0, subset=SEGMENT_FEATURES)).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="__raw"),
         StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True),

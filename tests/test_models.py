@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -65,3 +66,18 @@ def test_audit_sample_hits_add_up(spark, sf_small):
     assert all(tuple(b) in drawn for b in big)
     again = sampling.audit_sample_open_invoices(spark, sf_small, size=50, seed=3).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+@pytest.mark.parametrize("job", [models.customer_payment_segments])
+def test_learning_does_not_match_payments_again(spark, sf_small, monkeypatch, job):
+    """Training passes over its rows many times, so they must not be derived from the tables each time."""
+    read = []
+
+    def fit(_, rows):
+        read.extend(rows.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(models.Pipeline, "fit", fit)
+    with pytest.raises(InterruptedError):
+        job(spark, sf_small)
+    assert read == []
