@@ -122,8 +122,10 @@ REFERENCES: tuple[Reference, ...] = (
 def foreign_key_violations(child: DataFrame, parent: DataFrame, ref: Reference) -> DataFrame:
     """Child key values with no parent, and how many distinct child rows carry each.
 
-    ``child`` and ``parent`` are de-duplicated, conformed tables. A reference with any null part
-    passes; codes compare as text (numbers written in decimal digits).
+    ``child`` is a de-duplicated, conformed table, of which only the reference is read; ``parent`` is
+    conformed and may hold repeats. A reference with any null part passes; codes compare as text (numbers
+    written in decimal digits). Rows are counted per key before parents are looked up, so a key that most
+    rows carry is one row there.
     """
     ccols = [F.rtrim(F.col(c).cast("string")) if ref.label_kind else F.col(c) for c in ref.columns]
     keys = child.select(*[c.alias(f"__c{i}") for i, c in enumerate(ccols)])
@@ -135,8 +137,8 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, ref: Reference)
     pkeys = pkeys.select(*[F.col(c).alias(f"__p{i}") for i, c in enumerate(ref.parent_columns)])
     pkeys = pkeys.distinct()
     cond = [F.col(f"__c{i}") == F.col(f"__p{i}") for i in range(len(kcols))]
-    missing = keys.join(pkeys, cond, "left_anti")
-    return missing.groupBy(*kcols).agg(F.count(F.lit(1)).alias("rows")).select(
+    counts = keys.groupBy(*kcols).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(pkeys, cond, "left_anti").select(
         F.lit(ref.name).alias("fk_name"), key_text(*kcols).alias("key_text"), "rows")
 
 

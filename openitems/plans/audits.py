@@ -11,7 +11,7 @@ from ..functions.columns import is_blank
 from ..operators import quality
 from ..operators.enrich import INVOICE, label_lookup, latest_salesperson
 from ..sources.schema import CUSTOMER, KEYS, TABLES, VENDOR
-from ..sources.tables import drop_repeats, load_tables
+from ..sources.tables import ROW_IDS, drop_repeats, load_tables
 from .core import consolidated_of
 from .profiles import LOOKUPS_SQL
 from .sql_common import BALANCES_SQL, CLEAN_TABLES_SQL, CONSOLIDATED_SQL, with_ctes
@@ -30,7 +30,11 @@ def primary_key_violations(spark: SparkSession, location: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, location: str) -> DataFrame:
     """Child key values whose declared reference finds no parent."""
     t = load_tables(spark, location)
-    return _union([quality.foreign_key_violations(t.clean(r.child), t.clean(r.parent), r)
+
+    def child(r: quality.Reference) -> DataFrame:
+        return t.narrow(r.child, *r.columns) if r.child in ROW_IDS else t.clean(r.child)
+
+    return _union([quality.foreign_key_violations(child(r), t.conformed(r.parent), r)
                    for r in quality.REFERENCES])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from openitems.plans import exposure, report
+from openitems.plans import audits, exposure, report
 from openitems.sources.tables import ErpTables
 
 
@@ -27,3 +27,9 @@ def test_aging_buckets_read_no_lookups(spark, sf_small, monkeypatch):
 def test_only_wanted_document_columns():
     assert report._document_columns(["CustomerCode", "PaymentDueDate"]) == ["payment_due_date"]
     assert "line_description" in report._document_columns(["Description"])
+
+
+def test_reference_audit_reads_no_other_document_columns(spark, sf_small, capsys):
+    audits.foreign_key_violations(spark, sf_small).explain()
+    plan = capsys.readouterr().out
+    assert "application_id" in plan and "line_description" not in plan
