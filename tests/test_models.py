@@ -68,7 +68,8 @@ def test_audit_sample_hits_add_up(spark, sf_small):
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
 
 
-@pytest.mark.parametrize("job", [models.customer_payment_segments, models.late_payment_risk_model])
+@pytest.mark.parametrize("job", [models.customer_payment_segments, models.late_payment_risk_model,
+                                 models.payment_days_model])
 def test_learning_does_not_match_payments_again(spark, sf_small, monkeypatch, job):
     """Training passes over its rows many times, so they must not be derived from the tables each time."""
     read = []
