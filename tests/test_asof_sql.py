@@ -8,7 +8,9 @@ import io
 
 import pytest
 
+from openitems.operators.balances import balances_as_of
 from openitems.plans import asof, collection
+from openitems.sources.tables import load_tables
 from comparison import assert_same_rows, duck_rows
 from erp_builder import D, doc, ledger, master, write_location
 
@@ -87,3 +89,12 @@ def test_copies_for_each_date_are_not_broadcast(spark, sf_small, monkeypatch, jo
     joins = [line for line in plans.getvalue().splitlines() if "Join" in line and "as_of_date" in line]
     # Totals carried from range to range are few, one per range.
     assert joins and not [line for line in joins if "Broadcast" in line and "__range" not in line]
+
+
+def test_balances_are_copied_for_dates_only_once_summed(spark, sf_small):
+    """Postings copied for every date that they count for would all be shuffled."""
+    t = load_tables(spark, sf_small)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        balances_as_of(t.postings, t.relations, asof.DEFAULT_AS_OF).explain()
+    assert plan.getvalue().index("Generate") < plan.getvalue().index("Exchange")
