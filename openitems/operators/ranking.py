@@ -1,8 +1,8 @@
 """Global order statistics without a single-partition window.
 
 A window with no ``partitionBy`` pulls every row into one task. ``global_rank`` numbers rows in a
-total order the way a distributed sort does: range-partition on the order, number rows inside each
-range, then add the row counts (and running sums) of all earlier ranges. The per-range totals have
+total order the way a distributed sort does: range-partition on the order, sort and number the rows of
+each range where they are, then add the row counts (and running sums) of all earlier ranges. The per-range totals have
 one row per partition, a size fixed by the partition count, so they are the only thing broadcast.
 
 Range bounds come from sampling, which Spark does not promise to repeat identically, so the
@@ -29,12 +29,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank",
     the sum over all rows."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(n, *order).withColumn("__gr_range", F.spark_partition_id())
-              .checkpoint())
-    w = Window.partitionBy("__gr_range").orderBy(*order)
-    local = ranged.withColumn("__gr_pos", F.row_number().over(w))
+    # The lower 33 bits of the increasing ID count the rows of a partition. A window over the ranges would
+    # deal them out again by hash, several to one task.
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .select("*", F.spark_partition_id().alias("__gr_range"), position.alias("__gr_pos")).checkpoint())
+    local = ranged
     aggs = [F.count(F.lit(1)).alias("__gr_rows")]
     if value is not None:
+        w = Window.partitionBy("__gr_range").orderBy("__gr_pos")
         local = local.withColumn("__gr_run", F.sum(value).over(w))
         aggs.append(F.sum(value).alias("__gr_sum"))
     totals = ranged.groupBy("__gr_range").agg(*aggs)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from openitems.operators.fifo import Level, in_ranges, report_order, running_sum
+from openitems.operators.ranking import global_rank
 from openitems.sources.schema import MONEY
 from erp_builder import D, money
 
@@ -52,3 +55,11 @@ def test_one_day_is_summed_by_several_tasks(spark):
             assert r.running_balance == run
     finally:
         spark.conf.unset(merging)
+
+
+def test_rows_are_ranked_where_their_range_lies(spark):
+    """Dealt out again by range, several ranges would fall to one task."""
+    ranked = global_rank(spark.range(1000), [F.col("id").desc()], partitions=40)
+    assert {tuple(r) for r in ranked.collect()} == {(i, 1000 - i) for i in range(1000)}
+    rows_per_task = ranked.groupBy(F.spark_partition_id()).count().select("count").collect()
+    assert len(rows_per_task) == 40
