@@ -4,8 +4,8 @@ Features come only from data dated before each model's cut-off (documents by dat
 payment date, ledger by posting date) and from master data; labels of the training invoices are
 computed from the same cut data, and invoices whose outcome the cut-off could still hide are left
 out of training. Training and scoring are Spark ML pipelines, distributed like any other job. What
-they read several times, the matched payments and the rows to learn from, is written once to the shared
-folder instead of being matched anew by every pass.
+they read several times, the de-duplicated documents, the matched payments and the rows to learn from, is
+written once to the shared folder instead of being worked out anew by every pass.
 """
 
 from __future__ import annotations
@@ -33,17 +33,29 @@ DAYS_CUTOFF = dt.date(2024, 7, 1)
 DAYS_SCORED = (dt.date(2024, 7, 1), dt.date(2024, 12, 31))
 
 
-def customer_invoices(t: ErpTables) -> DataFrame:
+INVOICE_COLUMNS = [*ACCOUNT, "transaction_id", "transaction_date", "payment_due_date", "reference_number",
+                   "current_balance", "application_code"]
+
+
+def _clean_documents(t: ErpTables) -> DataFrame:
+    """The de-duplicated documents with what the models need of them, written once.
+
+    Repeats are found by comparing whole rows, which is dear and would be done again for each use.
+    """
+    ensure_checkpoint_dir(t.spark)
+    return t.documents.select(*INVOICE_COLUMNS).checkpoint()
+
+
+def customer_invoices(t: ErpTables, docs: DataFrame | None = None) -> DataFrame:
     """Customer documents with a positive amount."""
-    return (t.documents.where((F.col("account_type_code") == CUSTOMER)
-                              & (F.col("current_balance") > 0))
-            .select(*ACCOUNT, "transaction_id", "transaction_date", "payment_due_date",
-                    "reference_number", "current_balance", "application_code"))
+    docs = t.documents if docs is None else docs
+    return (docs.where((F.col("account_type_code") == CUSTOMER) & (F.col("current_balance") > 0))
+            .select(*INVOICE_COLUMNS))
 
 
-def _cut(t: ErpTables, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
+def _cut(t: ErpTables, cutoff: dt.date, docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     c = F.lit(cutoff)
-    docs = t.documents.where(F.col("transaction_date") < c)
+    docs = (t.documents if docs is None else docs).where(F.col("transaction_date") < c)
     pays = t.payments.where(F.col("payment_date") < c)
     return docs, pays
 
@@ -104,10 +116,10 @@ def late_payment_risk_model(spark: SparkSession, location: str,
                             scored: tuple[dt.date, dt.date] = RISK_SCORED) -> DataFrame:
     """Probability that an invoice due in the scored window is paid late, learned before it."""
     t = load_tables(spark, location)
-    ensure_checkpoint_dir(spark)
-    cut_docs, cut_pays = _cut(t, cutoff)
+    docs = _clean_documents(t)
+    cut_docs, cut_pays = _cut(t, cutoff, docs)
     cut_pairs = match_payments(cut_docs, cut_pays).checkpoint()
-    cut_invoices = (customer_invoices(t).where(F.col("transaction_date") < F.lit(cutoff))
+    cut_invoices = (customer_invoices(t, docs).where(F.col("transaction_date") < F.lit(cutoff))
                     .where(F.col("payment_due_date").isNotNull()))
     history = history_features(cut_invoices, cut_pairs).checkpoint()
     # An invoice's outcome is known at the cut-off only once its grace period has passed.
@@ -117,7 +129,7 @@ def late_payment_risk_model(spark: SparkSession, location: str,
     ).select("label", *FEATURES).checkpoint()
     model = Pipeline(stages=[_assembler(), GBTClassifier(
         labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7)]).fit(train)
-    todo = (customer_invoices(t)
+    todo = (customer_invoices(t, docs)
             .where(F.col("payment_due_date").between(F.lit(scored[0]), F.lit(scored[1]))))
     scored_rows = model.transform(_assembled(_document_features(todo, t.master, history)))
     return scored_rows.select("transaction_id",

@@ -82,3 +82,19 @@ def test_learning_does_not_match_payments_again(spark, sf_small, monkeypatch, jo
     with pytest.raises(InterruptedError):
         job(spark, sf_small)
     assert read == []
+
+
+@pytest.mark.parametrize("job", [models.late_payment_risk_model])
+def test_scoring_does_not_clean_documents_again(spark, sf_small, monkeypatch, job):
+    """Finding repeated documents compares whole rows, so it is done once, not for every step of a model."""
+    read = []
+
+    class Learned:
+        def transform(self, rows):
+            read.extend(rows.inputFiles())
+            raise InterruptedError
+
+    monkeypatch.setattr(models.Pipeline, "fit", lambda *_: Learned())
+    with pytest.raises(InterruptedError):
+        job(spark, sf_small)
+    assert read and not [f for f in read if "account_transactions" in f]
