@@ -150,10 +150,10 @@ def payment_days_model(spark: SparkSession, location: str, cutoff: dt.date = DAY
                        scored: tuple[dt.date, dt.date] = DAYS_SCORED) -> DataFrame:
     """Predicted days to settle for invoices dated in the scored window, learned before it."""
     t = load_tables(spark, location)
-    ensure_checkpoint_dir(spark)
-    cut_docs, cut_pays = _cut(t, cutoff)
+    docs = _clean_documents(t)
+    cut_docs, cut_pays = _cut(t, cutoff, docs)
     cut_pairs = match_payments(cut_docs, cut_pays).checkpoint()
-    cut_invoices = customer_invoices(t).where(F.col("transaction_date") < F.lit(cutoff))
+    cut_invoices = customer_invoices(t, docs).where(F.col("transaction_date") < F.lit(cutoff))
     history = history_features(cut_invoices, cut_pairs).checkpoint()
     train = _assembled(_document_features(settled_invoices(cut_invoices, cut_pairs),
                                           t.master, history)
@@ -161,10 +161,10 @@ def payment_days_model(spark: SparkSession, location: str, cutoff: dt.date = DAY
     model = Pipeline(stages=[_assembler(), GBTRegressor(
         labelCol="target", featuresCol="features", lossType="absolute", maxIter=40,
         maxDepth=4, seed=7)]).fit(train)
-    pairs = match_payments(t.documents, t.payments)
+    pairs = match_payments(docs, t.payments)
     todo = settled_invoices(
-        customer_invoices(t).where(F.col("transaction_date").between(F.lit(scored[0]),
-                                                                     F.lit(scored[1]))), pairs)
+        customer_invoices(t, docs).where(F.col("transaction_date").between(F.lit(scored[0]),
+                                                                           F.lit(scored[1]))), pairs)
     out = model.transform(_assembled(_document_features(todo, t.master, history)))
     return out.select("transaction_id",
                       F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))

@@ -84,7 +84,7 @@ def test_learning_does_not_match_payments_again(spark, sf_small, monkeypatch, jo
     assert read == []
 
 
-@pytest.mark.parametrize("job", [models.late_payment_risk_model])
+@pytest.mark.parametrize("job", [models.late_payment_risk_model, models.payment_days_model])
 def test_scoring_does_not_clean_documents_again(spark, sf_small, monkeypatch, job):
     """Finding repeated documents compares whole rows, so it is done once, not for every step of a model."""
     read = []
